@@ -1,0 +1,48 @@
+"""Dense surrogate keys without a global sort."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Rows of one numbering bucket are numbered by one window task.
+DEFAULT_BUCKET_SPAN = 1 << 20
+
+
+def dense_key(
+    df: DataFrame,
+    name: str,
+    bucket_by: str,
+    order: Sequence[str | Column],
+    bucket_span: int = DEFAULT_BUCKET_SPAN,
+) -> DataFrame:
+    """Add ``name``: 1..N without gaps, in the order of ``order``.
+
+    ``order`` must start with the non-negative integer column ``bucket_by``
+    (such as a feed position) and make the order total. Rows are cut into
+    buckets of ``bucket_span`` consecutive ``bucket_by`` values; each bucket is
+    numbered by its own window, and a running total of bucket sizes (one row
+    per bucket, small enough to broadcast) shifts the numbers into place. No
+    single task ever sorts the whole table.
+    """
+    bucket = F.floor(F.col(bucket_by) / F.lit(bucket_span)).cast("long")
+    tagged = df.withColumn("_key_bucket", bucket)
+    sizes = tagged.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    offsets = sizes.select(
+        "_key_bucket",
+        F.coalesce(
+            F.sum("_bucket_rows").over(
+                Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_key_offset"),
+    )
+    within = F.row_number().over(Window.partitionBy("_key_bucket").orderBy(*order))
+    return (
+        tagged.withColumn("_key_rank", within)
+        .join(F.broadcast(offsets), "_key_bucket")
+        .withColumn(name, (F.col("_key_offset") + F.col("_key_rank")).cast("long"))
+        .drop("_key_bucket", "_key_rank", "_key_offset")
+    )

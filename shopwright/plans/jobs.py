@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from shopwright.operators.validation import union_all
-from shopwright.plans import loading, quality
+from shopwright.plans import loading, modelling, quality
 from shopwright.plans.model import CLEANED, RetailModel
 from shopwright.sources.feeds import FEED_NAMES, FEEDS, feed_path, read_feed
 from shopwright.sources.warehouse import Warehouse, utc_now
@@ -167,3 +167,14 @@ def run_warehouse(wh: Warehouse, ds: dt.date) -> DataFrame:
     for name, n in counts.collect():
         print(f"{name}: {n}")
     return counts
+
+
+def merge_customer_changes(wh: Warehouse, customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert a batch of cleaned changes into the stored customer dimension, in place.
+
+    The merged dimension is checkpointed to the shared folder before it
+    replaces the table it was read from.
+    """
+    merged = modelling.merge_customer_changes(wh.read("dim_customer_scd"), customers, changes)
+    wh.write(merged.checkpoint(eager=True), "dim_customer_scd")
+    return wh.read("dim_customer_scd")

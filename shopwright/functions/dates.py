@@ -22,28 +22,25 @@ _YEAR_FIRST = r"(?s)^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})(?:[ T].*)?$"
 _YEAR_LAST = r"(?s)^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:[ T].*)?$"
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+def _as_date(text: Column) -> Column:
     # Strict parsing rejects 31 February and month 13; there is no year zero.
-    return F.when(year != "0000", F.try_to_date(text, "yyyy-MM-dd"))
+    d = F.try_to_date(text, "yyyy-M-d")
+    return F.when(F.year(d) >= 1, d)
 
 
 def parse_date(c: Column | str, day_first: bool = False) -> Column:
-    """Parse a text date as described in the module docstring; null when invalid."""
+    """Parse a text date as described in the module docstring; null when invalid.
+
+    Each accepted shape is rewritten to ``y-m-d`` by one regular-expression
+    replacement (text of another shape passes unchanged and fails to parse),
+    then parsed strictly.
+    """
     s = strip_ws(_col(c))
-    iso = _ymd(
-        F.regexp_extract(s, _YEAR_FIRST, 1),
-        F.regexp_extract(s, _YEAR_FIRST, 3),
-        F.regexp_extract(s, _YEAR_FIRST, 4),
-    )
-    a = F.regexp_extract(s, _YEAR_LAST, 1)
-    b = F.regexp_extract(s, _YEAR_LAST, 2)
-    y = F.regexp_extract(s, _YEAR_LAST, 3)
-    preferred, other = (_ymd(y, b, a), _ymd(y, a, b)) if day_first else (_ymd(y, a, b), _ymd(y, b, a))
-    return (
-        F.when(s.rlike(_YEAR_FIRST), iso)
-        .when(s.rlike(_YEAR_LAST), F.coalesce(preferred, other))
-    )
+    iso = _as_date(F.regexp_replace(s, _YEAR_FIRST, "$1-$3-$4"))
+    month_first = _as_date(F.regexp_replace(s, _YEAR_LAST, "$3-$1-$2"))
+    day_first_ = _as_date(F.regexp_replace(s, _YEAR_LAST, "$3-$2-$1"))
+    preferred, other = (day_first_, month_first) if day_first else (month_first, day_first_)
+    return F.coalesce(iso, preferred, other)
 
 
 def utc_date(ts: Column | str) -> Column:

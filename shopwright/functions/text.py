@@ -1,8 +1,8 @@
 """Text normalisation as column expressions.
 
-Spark's ``trim`` only removes ASCII spaces and ``initcap`` capitalises after
-white space only, so both are re-expressed with Java regular expressions that
-run inside the JVM (no Python UDF).
+Spark's ``trim`` only removes spaces and ``initcap`` capitalises after white
+space only, so stripping uses ``btrim`` with the Unicode white-space set and
+title case splits text into runs of letters; all of it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 # Text the feeds use for a missing value, besides the empty string.
 NULL_TOKENS = ("NA", "N/A", "NULL", "NaN", "None")
 
-# Leading or trailing Unicode white space (tabs, no-break spaces, ...).
-_EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Zero-width split point in front of every run of letters.
 _RUN_OF_LETTERS_START = r"(?<=\P{L})(?=\p{L})"
@@ -31,8 +38,8 @@ def null_tokens(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

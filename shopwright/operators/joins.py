@@ -1,4 +1,11 @@
-"""Join helpers: size-checked broadcast and a bucketed point-in-time join."""
+"""Join helpers.
+
+Join strategies are left to the planner: a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and adaptive execution
+re-plans with measured sizes (turning a sort-merge join into a broadcast one,
+or splitting skewed partitions). Code hints a broadcast only for frames whose
+size is bounded by construction, such as a calendar or one row per bucket.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast on request. Beyond it the join is
-# left to the planner (sort-merge, with adaptive skew splitting).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
-    side is large; such a side is returned unhinted.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def join_point_in_time(
     facts: DataFrame,
     versions: DataFrame,

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shopwright.functions.dates import parse_date
 from shopwright.functions.numbers import parse_decimal
 from shopwright.functions.text import blank_to_null, lower_clean, null_tokens, strip_ws, title_case
-from shopwright.operators.joins import broadcast_if_small
 from shopwright.operators.validation import FIRST, Cleaned, mark_first_of_key, split_tagged, tag_rejects
 
 # Category given to products without one.
@@ -128,7 +127,7 @@ def clean_order_items(raw: DataFrame, products: DataFrame, rejected_at: Column)
     kept), ``orphan_key`` (product absent from the catalogue). A null unit
     price takes the catalogue price; a null discount is zero.
     """
-    lookup = broadcast_if_small(product_lookup(products))
+    lookup = product_lookup(products)
     df = mark_first_of_key(raw, "order_item_id").join(lookup, "product_id", "left")
     df = df.withColumns(
         {

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from shopwright.operators.joins import broadcast_if_small, join_point_in_time
+from shopwright.operators.joins import join_point_in_time
 
 MEASURE = DecimalType(38, 11)
 
@@ -132,7 +132,7 @@ def fact_lines(
         "order_id",
         "inner",
     )
-    cost = broadcast_if_small(products.select("product_id", "unit_cost"))
+    cost = products.select("product_id", "unit_cost")
     lines = lines.join(cost, "product_id", "left").withColumn(
         "unit_cost", F.coalesce(F.col("unit_cost"), F.lit(0).cast(DecimalType(14, 4)))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from shopwright.functions.money import pct, round_money
-from shopwright.operators.joins import broadcast_if_small
 
 SALES_MONTHLY_SCHEMA = StructType(
     [
@@ -26,7 +25,8 @@ def sales_monthly(fct: DataFrame, dim_date: DataFrame) -> DataFrame:
     Fact rows are matched to the calendar on their day; rows of days outside
     it are left out. Months without fact rows have no row.
     """
-    days = broadcast_if_small(dim_date.select("order_date", "year_month"))
+    # One row per calendar day: bounded by the span of order dates, so it is broadcast.
+    days = F.broadcast(dim_date.select("order_date", "year_month"))
     return (
         fct.join(days, "order_date", "inner")
         .groupBy("year_month")
@@ -57,7 +57,7 @@ def kpi_monthly_revenue(mart: DataFrame) -> DataFrame:
 
 def category_lines(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Fact rows paired with every catalogue row of their product, with its category."""
-    cats = broadcast_if_small(dim_product.select("product_id", "category"))
+    cats = dim_product.select("product_id", "category")
     return fct.join(cats, "product_id", "inner")
 
 

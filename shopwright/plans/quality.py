@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.operators.joins import broadcast_if_small
 
 CHECKS = (
     "fact_exists",
@@ -28,7 +27,7 @@ class QualityGateError(ValueError):
 
 
 def _with_product_flag(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
-    known = broadcast_if_small(dim_product.select("product_id").distinct().withColumn("_known_product", F.lit(True)))
+    known = dim_product.select("product_id").distinct().withColumn("_known_product", F.lit(True))
     return fct.join(known, "product_id", "left")
 
 

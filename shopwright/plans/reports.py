@@ -17,7 +17,6 @@ from shopwright.functions.dates import parse_date, utc_date, year_month
 from shopwright.functions.money import pct, round_money
 from shopwright.functions.numbers import parse_decimal
 from shopwright.functions.text import title_case
-from shopwright.operators.joins import broadcast_if_small
 from shopwright.operators.validation import union_all
 from shopwright.plans.cleaning import MONEY, QUANTITY, RATE
 from shopwright.plans.fact import returns_per_line
@@ -276,7 +275,7 @@ def top_products_per_category(fct: DataFrame, products: DataFrame, n: int = 3) -
     by the catalogue, not by the fact.
     """
     per = fct.groupBy("product_id").agg(_money("net_after_returns").alias("net_revenue"))
-    per = per.join(broadcast_if_small(product_categories(products)), "product_id", "left")
+    per = per.join(product_categories(products), "product_id", "left")
     ranked = per.withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("category").orderBy(F.desc("net_revenue"), F.asc("product_id"))),
@@ -294,7 +293,7 @@ def return_lag_by_category(fct: DataFrame, returns: DataFrame, products: DataFra
     lagged = returns.select("order_item_id", "return_date").join(lines, "order_item_id", "inner").withColumn(
         "_lag", F.datediff("return_date", "order_date")
     )
-    lagged = lagged.join(broadcast_if_small(product_categories(products)), "product_id", "left")
+    lagged = lagged.join(product_categories(products), "product_id", "left")
     return lagged.groupBy("category").agg(
         F.count(F.lit(1)).alias("returns"),
         F.round(F.avg(F.col("_lag").cast(DecimalType(10, 0))), 2).cast(DecimalType(10, 2)).alias("avg_lag_days"),

@@ -69,9 +69,19 @@ def as_text_feed(df: DataFrame, feed: Feed) -> DataFrame:
     return df.select(*cols, *extras)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame read in fewer splits than the session has cores, round-robin.
+
+    Large feeds arrive in many splits and are returned unchanged; a small feed
+    stored as one row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Read one landed feed table as text columns plus ``line_no`` and ``received_at``."""
-    return as_text_feed(spark.read.parquet(feed_path(raw_dir, name)), FEEDS[name])
+    return spread(as_text_feed(spark.read.parquet(feed_path(raw_dir, name)), FEEDS[name]))
 
 
 def read_feeds(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:

@@ -165,13 +165,15 @@ dim_date AS (
          strftime(d, '%Y-%m') AS year_month, CAST(quarter(d) AS INTEGER) AS quarter
   FROM (SELECT unnest(generate_series(CAST(min(order_date) AS TIMESTAMP), CAST(max(order_date) AS TIMESTAMP),
                                       INTERVAL 1 DAY)) AS d FROM clean_orders)),
-returned AS (SELECT order_item_id, sum(qty_returned) AS total FROM clean_returns GROUP BY order_item_id),
+returned AS (SELECT order_item_id, sum(qty_returned) AS total, max(received_at) AS last_received
+             FROM clean_returns GROUP BY order_item_id),
 lines AS (
   SELECT i.order_item_id, o.order_id, o.customer_id, d.customer_sk, d.segment AS segment_at_order, i.product_id,
          o.order_date, o.channel, i.quantity,
          CAST(trunc(least(CAST(trunc(coalesce(r.total, 0)) AS DECIMAL(20,0)), i.quantity)) AS BIGINT) AS qty_returned,
          i.discount_pct, i.unit_price, coalesce(p.unit_cost, CAST(0 AS DECIMAL(14,4))) AS unit_cost,
-         d.country AS cust_country, d.signup_date AS cust_signup
+         d.country AS cust_country, d.signup_date AS cust_signup,
+         o.received_at AS order_received, i.received_at AS item_received, r.last_received AS returns_received
   FROM clean_order_items i
   JOIN clean_orders o ON i.order_id = o.order_id AND o.status = 'completed'
   LEFT JOIN clean_products p ON i.product_id = p.product_id
@@ -189,7 +191,7 @@ fct_sales AS (
          CAST(quantity * unit_cost AS DECIMAL(38,11)) AS total_cost,
          CAST(quantity * unit_price * (CAST(1 AS DECIMAL(1,0)) - discount_pct) - CAST(qty_returned AS DECIMAL(12,0)) * unit_price - quantity * unit_cost
               AS DECIMAL(38,11)) AS margin,
-         cust_country, cust_signup
+         cust_country, cust_signup, order_received, item_received, returns_received
   FROM lines),
 sales_monthly AS (
   SELECT d.year_month, CAST(sum(f.net_after_returns) AS DECIMAL(38,11)) AS net_revenue,
@@ -361,3 +363,81 @@ RETURNS_PER_ITEM_SQL = WAREHOUSE_CTES + """
 SELECT order_item_id, count(*) AS return_count, CAST(sum(qty_returned) AS DECIMAL(38,3)) AS qty_returned_total,
        min(return_date) AS first_return_date, max(return_date) AS last_return_date
 FROM clean_returns GROUP BY order_item_id"""
+CHANNEL_REVENUE_SQL = WAREHOUSE_CTES + """,
+c AS (SELECT channel, count(DISTINCT order_id) AS order_count, CAST(sum(net_after_returns) AS DECIMAL(38,11)) AS net_revenue
+      FROM fct_sales GROUP BY channel)
+SELECT channel, order_count, net_revenue,
+       CAST(round(CAST(net_revenue AS DOUBLE) / order_count, 2) AS DECIMAL(38,2)) AS avg_basket FROM c"""
+CATEGORY_MONTHLY_REVENUE_SQL = WAREHOUSE_CTES + """
+SELECT strftime(f.order_date, '%Y-%m') AS year_month, p.category, count(*) AS lines,
+       CAST(sum(f.net_after_returns) AS DECIMAL(38,11)) AS net_revenue, CAST(sum(f.margin) AS DECIMAL(38,11)) AS margin
+FROM fct_sales f JOIN dim_product p ON f.product_id = p.product_id GROUP BY 1, 2"""
+SEGMENT_REVENUE_MONTHLY_SQL = WAREHOUSE_CTES + """
+SELECT strftime(order_date, '%Y-%m') AS year_month, segment_at_order, count(DISTINCT order_id) AS order_count,
+       CAST(sum(net_after_returns) AS DECIMAL(38,11)) AS net_revenue
+FROM fct_sales GROUP BY 1, 2"""
+COHORT_REVENUE_SQL = WAREHOUSE_CTES + """
+SELECT strftime(cust_signup, '%Y-%m') AS cohort_month, strftime(order_date, '%Y-%m') AS order_month,
+       count(DISTINCT customer_id) AS customers, CAST(sum(net_after_returns) AS DECIMAL(38,11)) AS net_revenue
+FROM fct_sales WHERE customer_sk IS NOT NULL GROUP BY 1, 2"""
+NEW_VS_RETURNING_SQL = WAREHOUSE_CTES + """,
+a AS (SELECT DISTINCT customer_id, strftime(order_date, '%Y-%m') AS year_month FROM fct_sales WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(year_month) AS first_month FROM a GROUP BY customer_id)
+SELECT a.year_month, count(*) AS active, count(*) FILTER (WHERE a.year_month = f.first_month) AS new_customers,
+       count(*) - count(*) FILTER (WHERE a.year_month = f.first_month) AS returning_customers
+FROM a JOIN f USING (customer_id) GROUP BY a.year_month"""
+TOP_PRODUCTS_BY_MARGIN_SQL = WAREHOUSE_CTES + """,
+p AS (SELECT product_id, CAST(sum(margin) AS DECIMAL(38,11)) AS margin, CAST(sum(quantity) AS DECIMAL(38,3)) AS qty_sold
+      FROM fct_sales GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY margin DESC, product_id) AS INTEGER) AS rank, product_id, margin, qty_sold
+FROM p ORDER BY margin DESC, product_id LIMIT 10"""
+TOP_PRODUCTS_PER_CATEGORY_SQL = WAREHOUSE_CTES + """,
+cat AS (SELECT product_id, arg_min(category, line_no) AS category FROM clean_products GROUP BY product_id),
+p AS (SELECT f.product_id, CAST(sum(f.net_after_returns) AS DECIMAL(38,11)) AS net_revenue FROM fct_sales f GROUP BY 1),
+r AS (SELECT c.category, p.product_id, p.net_revenue,
+             row_number() OVER (PARTITION BY c.category ORDER BY p.net_revenue DESC, p.product_id) AS rank
+      FROM p LEFT JOIN cat c ON p.product_id = c.product_id)
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, net_revenue FROM r WHERE rank <= 3"""
+RETURN_LAG_BY_CATEGORY_SQL = WAREHOUSE_CTES + """,
+cat AS (SELECT product_id, arg_min(category, line_no) AS category FROM clean_products GROUP BY product_id),
+l AS (SELECT order_item_id, min(order_date) AS order_date, min(product_id) AS product_id FROM fct_sales GROUP BY 1),
+g AS (SELECT c.category, CAST(r.return_date - l.order_date AS INTEGER) AS lag
+      FROM clean_returns r JOIN l ON r.order_item_id = l.order_item_id LEFT JOIN cat c ON l.product_id = c.product_id)
+SELECT category, count(*) AS returns, CAST(round(avg(CAST(lag AS DECIMAL(10,0))), 2) AS DECIMAL(10,2)) AS avg_lag_days,
+       min(lag) AS min_lag_days, max(lag) AS max_lag_days
+FROM g GROUP BY category"""
+OVER_RETURNED_LINES_SQL = WAREHOUSE_CTES + """,
+l AS (SELECT DISTINCT order_item_id, quantity, qty_returned FROM fct_sales),
+t AS (SELECT order_item_id, CAST(sum(qty_returned) AS DECIMAL(38,3)) AS qty_returned_total FROM clean_returns GROUP BY 1)
+SELECT l.order_item_id, l.quantity, t.qty_returned_total, l.qty_returned
+FROM l JOIN t ON l.order_item_id = t.order_item_id WHERE t.qty_returned_total > l.quantity"""
+MOST_RETURNED_CATEGORY_SQL = WAREHOUSE_CTES + f""",
+c AS (
+  SELECT p.category, CAST(sum(f.quantity) AS DECIMAL(38,3)) AS qty_sold, CAST(sum(f.qty_returned) AS BIGINT) AS qty_returned
+  FROM fct_sales f JOIN dim_product p ON f.product_id = p.product_id GROUP BY p.category)
+SELECT category, {_pct('qty_returned', 'qty_sold', 2)} AS return_rate_pct, qty_sold, qty_returned
+FROM c WHERE qty_sold <> 0
+ORDER BY CAST(qty_returned AS DECIMAL(38,3)) * 1000000 / qty_sold DESC, category LIMIT 1"""
+GATE_VIOLATIONS_SQL = WAREHOUSE_CTES + """,
+known AS (SELECT DISTINCT product_id FROM dim_product),
+f AS (SELECT f.*, k.product_id IS NULL AS unknown_product FROM fct_sales f LEFT JOIN known k ON f.product_id = k.product_id)
+SELECT 'customer_sk_not_null' AS "check", order_item_id, order_id, customer_id, product_id, order_date, net_after_returns
+FROM f WHERE customer_sk IS NULL
+UNION ALL SELECT 'product_fk', order_item_id, order_id, customer_id, product_id, order_date, net_after_returns
+FROM f WHERE unknown_product
+UNION ALL SELECT 'net_after_returns_non_negative', order_item_id, order_id, customer_id, product_id, order_date,
+       net_after_returns FROM f WHERE net_after_returns < 0"""
+CUSTOMER_VERSION_AT_ORDER_SQL = WAREHOUSE_CTES + """
+SELECT o.line_no, o.order_id, o.customer_id, o.order_date, d.customer_sk, d.segment AS segment_at_order
+FROM clean_orders o LEFT JOIN dim_customer_scd d
+  ON d.customer_id = o.customer_id AND o.order_date BETWEEN d.valid_from AND d.valid_to"""
+HEAVY_HITTER_PRODUCTS_SQL = WAREHOUSE_CTES + """,
+p AS (SELECT product_id, count(*) AS lines_est FROM fct_sales GROUP BY product_id)
+SELECT product_id, lines_est FROM p
+WHERE product_id IS NOT NULL AND lines_est >= 0.01 * (SELECT count(*) FROM fct_sales)"""
+DAYS_TO_RELOAD_SQL = WAREHOUSE_CTES + """
+SELECT order_date, count(DISTINCT order_item_id) AS touched_lines FROM fct_sales
+WHERE order_date < DATE '2025-03-01'
+  AND (order_received >= TIMESTAMPTZ '2025-03-01 00:00:00+00' OR item_received >= TIMESTAMPTZ '2025-03-01 00:00:00+00'
+       OR returns_received >= TIMESTAMPTZ '2025-03-01 00:00:00+00')
+GROUP BY order_date"""

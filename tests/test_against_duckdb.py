@@ -49,6 +49,20 @@ CASES = [
     ("basket_size_distribution", e.basket_size_distribution, q.BASKET_SIZE_DISTRIBUTION_SQL, 0),
     ("current_segment_counts", e.current_segment_counts, q.CURRENT_SEGMENT_COUNTS_SQL, 0),
     ("segment_transitions", e.segment_transitions, q.SEGMENT_TRANSITIONS_SQL, 0),
+    ("channel_revenue", e.channel_revenue, q.CHANNEL_REVENUE_SQL, Decimal("0.01")),
+    ("category_monthly_revenue", e.category_monthly_revenue, q.CATEGORY_MONTHLY_REVENUE_SQL, 0),
+    ("segment_revenue_monthly", e.segment_revenue_monthly, q.SEGMENT_REVENUE_MONTHLY_SQL, 0),
+    ("cohort_revenue", e.cohort_revenue, q.COHORT_REVENUE_SQL, 0),
+    ("new_vs_returning_customers", e.new_vs_returning_customers, q.NEW_VS_RETURNING_SQL, 0),
+    ("top_products_by_margin", e.top_products_by_margin, q.TOP_PRODUCTS_BY_MARGIN_SQL, 0),
+    ("top_products_per_category", e.top_products_per_category, q.TOP_PRODUCTS_PER_CATEGORY_SQL, 0),
+    ("return_lag_by_category", e.return_lag_by_category, q.RETURN_LAG_BY_CATEGORY_SQL, 0),
+    ("over_returned_lines", e.over_returned_lines, q.OVER_RETURNED_LINES_SQL, 0),
+    ("most_returned_category", e.most_returned_category, q.MOST_RETURNED_CATEGORY_SQL, Decimal("0.01")),
+    ("gate_violations", e.gate_violations, q.GATE_VIOLATIONS_SQL, 0),
+    ("customer_version_at_order", e.customer_version_at_order, q.CUSTOMER_VERSION_AT_ORDER_SQL, 0),
+    ("heavy_hitter_products", e.heavy_hitter_products, q.HEAVY_HITTER_PRODUCTS_SQL, 0),
+    ("days_to_reload", e.days_to_reload, q.DAYS_TO_RELOAD_SQL, 0),
 ]
 
 # Folders: the smallest scale for every case, the odd tables for the core chain.

@@ -14,6 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.text import _col as _c
+from shopwright.functions.text import strip_ws
+
 REASON = "reason"
 FIRST = "_first_of_key"
 
@@ -47,6 +50,39 @@ class Cleaned:
         self.tagged.unpersist()
 
 
+def is_missing(c: Column | str) -> Column:
+    """Rule: the (parsed) value is null."""
+    return _c(c).isNull()
+
+
+def is_blank(c: Column | str) -> Column:
+    """Rule: the value is null or only white space."""
+    return _c(c).isNull() | (strip_ws(c) == "")
+
+
+def is_not_positive(c: Column | str) -> Column:
+    """Rule: the value is null, zero or negative."""
+    return _c(c).isNull() | (_c(c) <= 0)
+
+
+def flag_missing(df: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add boolean ``flag`` for a null or blank value and null that value; the row is kept."""
+    missing = is_blank(column)
+    return df.withColumns({flag: missing, column: F.when(~missing, F.col(column))})
+
+
+def keep_known(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Rows of ``child`` whose ``key`` exists in ``parent`` (a semi-join; null keys are dropped)."""
+    pk = parent_key or key
+    return child.join(parent.select(F.col(pk).alias("_parent_key")), F.col(key) == F.col("_parent_key"), "left_semi")
+
+
+def find_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Rows of ``child`` whose ``key`` is absent from ``parent`` (an anti-join; null keys are orphans)."""
+    pk = parent_key or key
+    return child.join(parent.select(F.col(pk).alias("_parent_key")), F.col(key) == F.col("_parent_key"), "left_anti")
+
+
 def mark_first_of_key(df: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     """Add boolean ``_first_of_key``: true on the row with the smallest ``order`` per ``key``.
 

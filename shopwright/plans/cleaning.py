@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.dates import parse_date
 from shopwright.functions.numbers import parse_decimal
-from shopwright.functions.text import blank_to_null, lower_clean, null_tokens, strip_ws, title_case
-from shopwright.operators.validation import FIRST, Cleaned, mark_first_of_key, split_tagged, tag_rejects
+from shopwright.functions.text import blank_to_null, lower_clean, null_tokens, title_case
+from shopwright.operators.validation import (
+    FIRST,
+    Cleaned,
+    flag_missing,
+    is_blank,
+    is_missing,
+    is_not_positive,
+    mark_first_of_key,
+    split_tagged,
+    tag_rejects,
+)
 
 # Category given to products without one.
 DEFAULT_CATEGORY = "Non categorise"
@@ -41,19 +51,16 @@ def clean_customers(raw: DataFrame, rejected_at: Column) -> Cleaned:
     the day-first ``signup_date`` must parse, else ``invalid_date``.
     """
     df = _nulls(raw, ["customer_id", "full_name", "email", "country", "segment", "signup_date"])
-    df = mark_first_of_key(df, "customer_id")
-    email_missing = blank_to_null("email").isNull()
+    df = flag_missing(mark_first_of_key(df, "customer_id"), "email", "email_missing")
     df = df.withColumns(
         {
             "full_name": title_case("full_name"),
             "country": title_case("country"),
             "segment": title_case("segment"),
-            "email_missing": email_missing,
-            "email": F.when(~email_missing, F.col("email")),
             "signup_date": parse_date("signup_date", day_first=True),
         }
     )
-    tagged = tag_rejects(df, [("duplicate_key", ~F.col(FIRST)), ("invalid_date", F.col("signup_date").isNull())])
+    tagged = tag_rejects(df, [("duplicate_key", ~F.col(FIRST)), ("invalid_date", is_missing("signup_date"))])
     cols = ["customer_id", "full_name", "email", "country", "segment", "signup_date", "email_missing", "line_no"]
     return split_tagged(tagged, cols, "customers", "customer_id", rejected_at)
 
@@ -65,7 +72,7 @@ def clean_customer_changes(raw: DataFrame, rejected_at: Column) -> Cleaned:
     """
     df = _nulls(raw, ["customer_id", "change_date", "new_segment"])
     df = df.withColumns({"change_date": parse_date("change_date"), "new_segment": title_case("new_segment")})
-    tagged = tag_rejects(df, [("invalid_date", F.col("change_date").isNull())])
+    tagged = tag_rejects(df, [("invalid_date", is_missing("change_date"))])
     return split_tagged(tagged, ["customer_id", "change_date", "new_segment", "line_no"], "customer_changes",
                         "customer_id", rejected_at)
 
@@ -82,7 +89,7 @@ def clean_products(raw: DataFrame, rejected_at: Column) -> Cleaned:
             "category": F.coalesce(blank_to_null("category"), F.lit(DEFAULT_CATEGORY)),
         }
     )
-    tagged = tag_rejects(df, [("missing_price", F.col("list_price").isNull())])
+    tagged = tag_rejects(df, [("missing_price", is_missing("list_price"))])
     cols = ["product_id", "product_name", "category", "unit_cost", "list_price", "line_no"]
     return split_tagged(tagged, cols, "products", "product_id", rejected_at)
 
@@ -103,8 +110,8 @@ def clean_orders(raw: DataFrame, rejected_at: Column) -> Cleaned:
     tagged = tag_rejects(
         df,
         [
-            ("missing_key", F.col("order_id").isNull() | (strip_ws("order_id") == "")),
-            ("invalid_date", F.col("order_date").isNull()),
+            ("missing_key", is_blank("order_id")),
+            ("invalid_date", is_missing("order_date")),
         ],
     )
     cols = ["order_id", "customer_id", "order_date", "status", "channel", "line_no", "received_at"]
@@ -140,8 +147,8 @@ def clean_order_items(raw: DataFrame, products: DataFrame, rejected_at: Column)
         df,
         [
             ("duplicate_key", ~F.col(FIRST)),
-            ("invalid_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
-            ("orphan_key", F.col("_known_product").isNull()),
+            ("invalid_quantity", is_not_positive("quantity")),
+            ("orphan_key", is_missing("_known_product")),
         ],
     )
     cols = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct", "line_no",
@@ -169,9 +176,9 @@ def clean_returns(raw: DataFrame, items: DataFrame, rejected_at: Column) -> Clea
         df,
         [
             ("duplicate_key", ~F.col(FIRST)),
-            ("invalid_quantity", F.col("qty_returned").isNull()),
-            ("orphan_key", F.col("_known_item").isNull()),
-            ("invalid_date", F.col("return_date").isNull()),
+            ("invalid_quantity", is_missing("qty_returned")),
+            ("orphan_key", is_missing("_known_item")),
+            ("invalid_date", is_missing("return_date")),
         ],
     )
     cols = ["return_id", "order_item_id", "qty_returned", "return_date", "line_no", "received_at"]

@@ -36,7 +36,7 @@ def load_days(model: RetailModel, wh: Warehouse, days: list[dt.date]) -> DataFra
     if not days:
         return wh.spark.createDataFrame([], AUDIT_SCHEMA)
     lines = model.fact_lines((days[0], days[-1])).select(*FACT_COLUMNS)
-    counts = wh.replace_days(lines, FACT_TABLE, "order_date", days)
+    counts = wh.replace_days(lines, FACT_TABLE, "order_date", days, spread_by="order_item_id")
     return wh.append_audit(FACT_TABLE, counts)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
@@ -39,19 +39,24 @@ def sales_monthly(fct: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def kpi_monthly_revenue(mart: DataFrame) -> DataFrame:
-    """Per mart month: revenue and margin (2 dp), margin rate and change from the previous mart row (1 dp).
+def period_over_period(period: str, value: str, places: int) -> Column:
+    """Percent change of ``value`` from the previous row in ``period`` order; null first or on a zero base.
 
-    The mart holds one row per month with sales, so the window over it is
-    small whatever the fact size.
+    Meant for a frame with one row per period (such as the mart): the window
+    has no partition, so it must not run over row-level data.
     """
-    prev = F.lag("net_revenue").over(Window.orderBy("year_month"))
+    prev = F.lag(value).over(Window.orderBy(period))
+    return pct(F.col(value) - prev, prev, places)
+
+
+def kpi_monthly_revenue(mart: DataFrame) -> DataFrame:
+    """Per mart month: revenue and margin (2 dp), margin rate and change from the previous mart row (1 dp)."""
     return mart.select(
         "year_month",
         round_money("net_revenue", 2).alias("net_revenue"),
         round_money("margin", 2).alias("margin"),
         pct("margin", "net_revenue", 1).alias("margin_pct"),
-        pct(F.col("net_revenue") - prev, prev, 1).alias("variation_pct"),
+        period_over_period("year_month", "net_revenue", 1).alias("variation_pct"),
     ).orderBy("year_month")
 
 

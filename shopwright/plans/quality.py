@@ -9,7 +9,7 @@ fact; :func:`enforce` raises at the first failed check. Nothing is rolled back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,8 +31,31 @@ def _with_product_flag(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
     return fct.join(known, "product_id", "left")
 
 
+def check_not_empty() -> Column:
+    """Aggregate: 1 when the table has no row."""
+    return F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long")
+
+
+def check_not_null(column: str) -> Column:
+    """Aggregate: rows where ``column`` is null."""
+    return F.count_if(F.col(column).isNull())
+
+
+def check_foreign_key(flag: str) -> Column:
+    """Aggregate: rows whose key found no parent (``flag`` is the joined parent marker)."""
+    return F.count_if(F.col(flag).isNull())
+
+
+def check_non_negative(column: str) -> Column:
+    """Aggregate: rows where ``column`` is below zero (zero passes)."""
+    return F.count_if(F.col(column) < 0)
+
+
 def gate_report(fct: DataFrame | None, dim_product: DataFrame) -> DataFrame:
-    """``(position, check, violations, passed)`` for the five checks; ``fct`` None means absent."""
+    """``(position, check, violations, passed)`` for the five checks; ``fct`` None means absent.
+
+    All row checks are counted in one aggregation over the fact.
+    """
     spark = dim_product.sparkSession
     if fct is None:
         counts = spark.range(1).select(
@@ -43,10 +66,10 @@ def gate_report(fct: DataFrame | None, dim_product: DataFrame) -> DataFrame:
     else:
         counts = _with_product_flag(fct, dim_product).agg(
             F.lit(0).cast("long").alias("fact_exists"),
-            F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("fact_not_empty"),
-            F.count_if(F.col("customer_sk").isNull()).alias("customer_sk_not_null"),
-            F.count_if(F.col("_known_product").isNull()).alias("product_fk"),
-            F.count_if(F.col("net_after_returns") < 0).alias("net_after_returns_non_negative"),
+            check_not_empty().alias("fact_not_empty"),
+            check_not_null("customer_sk").alias("customer_sk_not_null"),
+            check_foreign_key("_known_product").alias("product_fk"),
+            check_non_negative("net_after_returns").alias("net_after_returns_non_negative"),
         )
     stacked = ", ".join(f"{i + 1}, '{c}', {c}" for i, c in enumerate(CHECKS))
     return counts.selectExpr(f"stack({len(CHECKS)}, {stacked}) as (position, `check`, violations)").select(

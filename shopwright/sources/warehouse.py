@@ -28,8 +28,8 @@ AUDIT_SCHEMA = StructType(
 
 
 def utc_now() -> dt.datetime:
-    """Current UTC time to the second, as an aware datetime."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    """Current UTC time, as an aware datetime."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class Warehouse:
@@ -86,13 +86,17 @@ class Warehouse:
         """Row count, or None when the table does not exist."""
         return self.read(name).count() if self.exists(name) else None
 
-    def replace_days(self, df: DataFrame, name: str, date_col: str, days: Iterable[dt.date]) -> dict[dt.date, int]:
+    def replace_days(
+        self, df: DataFrame, name: str, date_col: str, days: Iterable[dt.date], spread_by: str | None = None
+    ) -> dict[dt.date, int]:
         """Make the table hold exactly ``df``'s rows for every day in ``days``.
 
         Days present in ``df`` are replaced through a dynamic partition
         overwrite (other days are untouched); days of ``days`` that held rows
         but get none now are overwritten with an empty partition. ``df`` is
         persisted so that it is computed once for the counts and the write.
+        Rows are range-partitioned by day (then ``spread_by``, so that a very
+        large day is split over several tasks) to write few files per day.
         Returns the rows written per day, zero for emptied or empty days.
         """
         days = sorted(set(days))
@@ -108,7 +112,7 @@ class Warehouse:
         try:
             counts = {r[0]: r[1] for r in staged.groupBy(date_col).count().collect()}
             (
-                staged.repartitionByRange(date_col)
+                staged.repartitionByRange(date_col, *([spread_by] if spread_by else []))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(date_col)

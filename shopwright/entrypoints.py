@@ -365,3 +365,8 @@ def order_status_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 def returns_by_return_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(spark, raw_dir)
     return reports.returns_by_return_month(m.rows("returns"), m.rows("order_items"))
+
+
+def unsold_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(spark, raw_dir)
+    return reports.unsold_products(m.rows("products"), m.fct_sales)

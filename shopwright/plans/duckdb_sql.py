@@ -441,3 +441,6 @@ WHERE order_date < DATE '2025-03-01'
   AND (order_received >= TIMESTAMPTZ '2025-03-01 00:00:00+00' OR item_received >= TIMESTAMPTZ '2025-03-01 00:00:00+00'
        OR returns_received >= TIMESTAMPTZ '2025-03-01 00:00:00+00')
 GROUP BY order_date"""
+UNSOLD_PRODUCTS_SQL = WAREHOUSE_CTES + """
+SELECT p.product_id, p.product_name, p.category, p.list_price FROM clean_products p
+WHERE NOT EXISTS (SELECT 1 FROM fct_sales f WHERE f.product_id = p.product_id)"""

@@ -17,7 +17,7 @@ from shopwright.functions.dates import parse_date, utc_date, year_month
 from shopwright.functions.money import pct, round_money
 from shopwright.functions.numbers import parse_decimal
 from shopwright.functions.text import title_case
-from shopwright.operators.validation import union_all
+from shopwright.operators.validation import find_orphans, union_all
 from shopwright.plans.cleaning import MONEY, QUANTITY, RATE
 from shopwright.plans.fact import returns_per_line
 from shopwright.plans.mart import category_lines
@@ -437,3 +437,9 @@ def audit_latest_per_day(audit: DataFrame) -> DataFrame:
         F.max_by("rows_loaded", "logged_at").alias("last_rows_loaded"),
         F.max_by("status", "logged_at").alias("last_status"),
     )
+
+
+def unsold_products(products: DataFrame, fct: DataFrame) -> DataFrame:
+    """Catalogue lines whose product id has no sales line at all, for assortment review."""
+    sold = fct.select("product_id").distinct()
+    return find_orphans(products, sold, "product_id").select("product_id", "product_name", "category", "list_price")

@@ -63,6 +63,7 @@ CASES = [
     ("customer_version_at_order", e.customer_version_at_order, q.CUSTOMER_VERSION_AT_ORDER_SQL, 0),
     ("heavy_hitter_products", e.heavy_hitter_products, q.HEAVY_HITTER_PRODUCTS_SQL, 0),
     ("days_to_reload", e.days_to_reload, q.DAYS_TO_RELOAD_SQL, 0),
+    ("unsold_products", e.unsold_products, q.UNSOLD_PRODUCTS_SQL, 0),
 ]
 
 # Folders: the smallest scale for every case, the odd tables for the core chain.

@@ -70,13 +70,13 @@ def as_text_feed(df: DataFrame, feed: Feed) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame read in fewer splits than the session has cores, round-robin.
+    """Spread a frame read in fewer splits than the session has cores, hashed on ``line_no``.
 
     Large feeds arrive in many splits and are returned unchanged; a small feed
     stored as one row group would otherwise be parsed by a single task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, "line_no") if df.rdd.getNumPartitions() < cores else df
 
 
 def read_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:

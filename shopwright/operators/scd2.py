@@ -11,10 +11,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.operators.keys import dense_key
+from shopwright.operators.ordered import dense_key, next_in_key
 
 # Sentinel bounds of validity intervals.
 START_OF_TIME = dt.date(1900, 1, 1)
@@ -25,12 +25,16 @@ def close_intervals(versions: DataFrame, key: str, order: Sequence[str]) -> Data
     """Add ``valid_to`` and ``is_current`` from the next version's ``valid_from``.
 
     Two versions starting on one day leave the earlier with ``valid_to`` before
-    ``valid_from``; such a version is kept and never matches a date.
+    ``valid_from``; such a version is kept and never matches a date. The next
+    version is found without grouping an entity's versions in one task, so an
+    entity with a very long history does not stall the build.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    nxt = F.lead("valid_from").over(w)
-    return versions.withColumn("valid_to", F.coalesce(F.date_sub(nxt, 1), F.lit(END_OF_TIME))).withColumn(
-        "is_current", F.when(nxt.isNull(), F.lit(1)).otherwise(F.lit(0))
+    nxt = next_in_key(versions, key, order, ["valid_from"], prefix="_next_")
+    following = F.col("_next_valid_from")
+    return (
+        nxt.withColumn("valid_to", F.coalesce(F.date_sub(following, 1), F.lit(END_OF_TIME)))
+        .withColumn("is_current", F.when(following.isNull(), F.lit(1)).otherwise(F.lit(0)))
+        .drop("_next_valid_from")
     )
 
 
@@ -82,9 +86,12 @@ def build_versions(
     return close_intervals(versions, key, ["_kind", "valid_from", "_change_pos"])
 
 
+VERSION_ORDER = ("_entity_pos", "_kind", "valid_from", "_change_pos")
+
+
 def number_versions(versions: DataFrame, name: str) -> DataFrame:
     """Dense keys 1..N by entity position, then version order."""
-    return dense_key(versions, name, "_entity_pos", ["_entity_pos", "_kind", "valid_from", "_change_pos"])
+    return dense_key(versions, name, list(VERSION_ORDER))
 
 
 def merge_changes(
@@ -122,7 +129,7 @@ def merge_changes(
         .join(entity_cols, key, "inner")
     )
     top = dim.agg(F.max(sk)).first()[0] or 0
-    fresh = dense_key(fresh, "_new_rank", "_entity_pos", ["_entity_pos", "valid_from", "_change_pos"])
+    fresh = dense_key(fresh, "_new_rank", ["_entity_pos", "valid_from", "_change_pos"])
     fresh = fresh.select(
         (F.col("_new_rank") + F.lit(top)).cast("long").alias(sk),
         key, *carried, attribute, "valid_from",

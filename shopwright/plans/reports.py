@@ -17,6 +17,7 @@ from shopwright.functions.dates import parse_date, utc_date, year_month
 from shopwright.functions.money import pct, round_money
 from shopwright.functions.numbers import parse_decimal
 from shopwright.functions.text import title_case
+from shopwright.operators.ordered import next_in_key
 from shopwright.operators.validation import find_orphans, union_all
 from shopwright.plans.cleaning import MONEY, QUANTITY, RATE
 from shopwright.plans.fact import returns_per_line
@@ -194,15 +195,18 @@ def segment_transitions(versions: DataFrame) -> DataFrame:
     """Consecutive version pairs per month of the newer version, from segment to segment.
 
     ``versions`` carries the version-order columns ``_kind`` and ``_change_pos``.
+    Each version is paired with the next one of its customer.
     """
-    w = Window.partitionBy("customer_id").orderBy("_kind", "valid_from", "_change_pos")
-    pairs = versions.select(
-        F.lag("segment").over(w).alias("from_segment"),
-        F.col("segment").alias("to_segment"),
-        F.lag("valid_from").over(w).isNotNull().alias("_has_previous"),
-        year_month("valid_from").alias("month"),
-    ).filter("_has_previous")
-    return pairs.groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("transitions"))
+    pairs = next_in_key(versions, "customer_id", ["_kind", "valid_from", "_change_pos"], ["segment", "valid_from", "_kind"])
+    return (
+        pairs.filter(F.col("next__kind").isNotNull())
+        .groupBy(
+            year_month("next_valid_from").alias("month"),
+            F.col("segment").alias("from_segment"),
+            F.col("next_segment").alias("to_segment"),
+        )
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
 
 
 def current_segment_counts(dim: DataFrame) -> DataFrame:

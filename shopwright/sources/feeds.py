@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -98,7 +98,7 @@ def scan_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = Fals
     from 0; ``received_at`` (when the feed has one) is the file's modification
     time.
     """
-    from shopwright.operators.keys import dense_key
+    from shopwright.operators.ordered import dense_key
 
     raw = (
         spark.read.option("header", True)
@@ -114,15 +114,8 @@ def scan_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = Fals
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
-    # Rank files and splits (one small row each), then number rows inside
-    # each split by their position there.
-    splits = raw.select("_file", "_block").distinct().withColumn(
-        "_split", F.row_number().over(Window.orderBy("_file", "_block")).cast("long") - 1
-    )
-    numbered = dense_key(
-        raw.join(F.broadcast(splits), ["_file", "_block"]), "_row", "_split", ["_split", "_pos"], bucket_span=1
-    )
+    numbered = dense_key(raw, "_row", ["_file", "_block", "_pos"])
     out = numbered.withColumn("line_no", F.col("_row") - 1)
     if feed.timed:
         out = out.withColumn("received_at", F.col("_mtime"))
-    return as_text_feed(out.drop("_file", "_block", "_mtime", "_pos", "_split", "_row"), feed)
+    return as_text_feed(out.drop("_file", "_block", "_mtime", "_pos", "_row"), feed)

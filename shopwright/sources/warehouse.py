@@ -8,11 +8,11 @@ shared folder (any Hadoop file system URI); nothing here deletes a path.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -93,11 +93,13 @@ class Warehouse:
 
         Days present in ``df`` are replaced through a dynamic partition
         overwrite (other days are untouched); days of ``days`` that held rows
-        but get none now are overwritten with an empty partition. ``df`` is
-        persisted so that it is computed once for the counts and the write.
-        Rows are range-partitioned by day (then ``spread_by``, so that a very
-        large day is split over several tasks) to write few files per day.
-        Returns the rows written per day, zero for emptied or empty days.
+        but get none now are overwritten with an empty partition. The days
+        written are observed during the write itself, so ``df`` is computed
+        once and never cached; rows per day are then counted from the written
+        files' metadata. Rows are range-partitioned by day (then
+        ``spread_by``, so that a very large day is split over several tasks)
+        to write few files per day. Returns the rows per day, zero for emptied
+        or empty days.
         """
         days = sorted(set(days))
         if not days:
@@ -108,25 +110,28 @@ class Warehouse:
             previously = {
                 r[0] for r in self.read(name).where(in_range).select(date_col).distinct().collect()
             }
-        staged = df.where(F.col(date_col).isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = {r[0]: r[1] for r in staged.groupBy(date_col).count().collect()}
-            (
-                staged.repartitionByRange(date_col, *([spread_by] if spread_by else []))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(date_col)
-                .parquet(self.path(name))
-            )
-        finally:
-            staged.unpersist()
-        emptied = [d for d in days if d in previously and d not in counts]
+        seen = Observation(f"days_written_{uuid.uuid4().hex}")
+        staged = df.where(F.col(date_col).isin(days)).observe(seen, F.collect_set(date_col).alias("days"))
+        (
+            staged.repartitionByRange(date_col, *([spread_by] if spread_by else []))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(date_col)
+            .parquet(self.path(name))
+        )
+        written = set(seen.get.get("days") or [])
+        emptied = [d for d in days if d in previously and d not in written]
         if emptied:
-            schema = StructType([f for f in staged.schema.fields if f.name != date_col])
+            schema = StructType([f for f in df.schema.fields if f.name != date_col])
             empty = self.spark.createDataFrame([], schema)
             for d in emptied:
                 empty.write.mode("overwrite").parquet(f"{self.path(name)}/{date_col}={d.isoformat()}")
-        return {d: counts.get(d, 0) for d in days}
+        counts = {}
+        if written:
+            counts = {
+                r[0]: r[1] for r in self.read(name).where(in_range).groupBy(date_col).count().collect()
+            }
+        return {d: counts.get(d, 0) if d in written else 0 for d in days}
 
     def append_audit(self, table_name: str, rows_per_day: dict[dt.date, int], status: str = "success") -> DataFrame:
         """Append one audit row per day and return the appended rows."""

@@ -156,30 +156,30 @@ def clean_order_items(raw: DataFrame, products: DataFrame, rejected_at: Column)
     return split_tagged(tagged, cols, "order_items", "order_item_id", rejected_at)
 
 
-def clean_returns(raw: DataFrame, items: DataFrame, rejected_at: Column) -> Cleaned:
+def clean_returns(raw: DataFrame, items: DataFrame | None, rejected_at: Column) -> Cleaned:
     """Deduplicate returns and check quantity, parent line and date.
 
     ``items`` is the cleaned order lines (unique ids). Rules: ``duplicate_key``,
     ``invalid_quantity`` (not a number), ``orphan_key`` (line absent from the
     cleaned lines), ``invalid_date``. Over-returns, zero and negative
-    quantities are kept.
+    quantities are kept. With ``items`` None the orphan rule is skipped: the
+    kept rows are then a superset that equals the full result once joined to
+    cleaned lines, which is all the sales fact needs.
     """
-    known = items.select("order_item_id", F.lit(True).alias("_known_item"))
-    df = mark_first_of_key(raw, "return_id").join(known, "order_item_id", "left")
+    df = mark_first_of_key(raw, "return_id")
+    if items is not None:
+        known = items.select("order_item_id", F.lit(True).alias("_known_item"))
+        df = df.join(known, "order_item_id", "left")
     df = df.withColumns(
         {
             "qty_returned": parse_decimal("qty_returned", *QUANTITY),
             "return_date": parse_date("return_date"),
         }
     )
-    tagged = tag_rejects(
-        df,
-        [
-            ("duplicate_key", ~F.col(FIRST)),
-            ("invalid_quantity", is_missing("qty_returned")),
-            ("orphan_key", is_missing("_known_item")),
-            ("invalid_date", is_missing("return_date")),
-        ],
-    )
+    rules = [("duplicate_key", ~F.col(FIRST)), ("invalid_quantity", is_missing("qty_returned"))]
+    if items is not None:
+        rules.append(("orphan_key", is_missing("_known_item")))
+    rules.append(("invalid_date", is_missing("return_date")))
+    tagged = tag_rejects(df, rules)
     cols = ["return_id", "order_item_id", "qty_returned", "return_date", "line_no", "received_at"]
     return split_tagged(tagged, cols, "returns", "return_id", rejected_at)

@@ -119,7 +119,9 @@ def fact_lines(
     the one valid on the order date. Besides the fact columns the result
     carries ``_order_received_at``, ``_item_received_at``,
     ``_returns_received_at``, ``_country`` and ``_signup_date`` for reports.
-    ``bounds`` must cover all order dates (the calendar).
+    ``bounds`` must cover all order dates (the calendar). ``returns`` may be
+    the cleaned returns or returns checked by every rule but the parent-line
+    one: the join to cleaned lines makes both give the same fact.
     """
     completed = orders.filter(F.col("status") == "completed")
     if days is not None:

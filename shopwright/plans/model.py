@@ -94,6 +94,17 @@ class RetailModel:
     def returns(self) -> Cleaned:
         return cleaning.clean_returns(self.feeds["returns"], self.rows("order_items"), self.rejected_at)
 
+    @cached_property
+    def returns_of_any_line(self) -> DataFrame:
+        """Returns passing every rule but the parent-line check.
+
+        Joined to cleaned order lines this gives exactly the cleaned returns of
+        those lines, without deriving the cleaned lines a second time.
+        """
+        if "returns" in self._cleaned_rows:
+            return self._cleaned_rows["returns"]
+        return cleaning.clean_returns(self.feeds["returns"], None, self.rejected_at).rows
+
     @cached_property
     def rejects(self) -> DataFrame:
         """Rejects of all six cleaners, in one table."""
@@ -128,7 +139,7 @@ class RetailModel:
             self.rows("order_items"),
             self.rows("orders"),
             self.rows("products"),
-            self.rows("returns"),
+            self.returns_of_any_line,
             self.dim_customer,
             self.calendar_bounds,
             days,

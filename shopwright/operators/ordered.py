@@ -36,13 +36,17 @@ def range_parts(df: DataFrame, order: Sequence[str | Column], partitions: int |
     return parted.checkpoint(eager=True)
 
 
-def dense_key(df: DataFrame, name: str, order: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
+def dense_key(
+    df: DataFrame, name: str, order: Sequence[str | Column], partitions: int | None = None, parted: bool = False
+) -> DataFrame:
     """Add ``name``: 1..N without gaps in the total order ``order``.
 
     Rows are numbered inside each range partition; a running total of
     partition sizes (one row per partition, broadcast) shifts the numbers.
+    With ``parted`` the frame already carries ``_range_part`` from
+    :func:`range_parts` over the same order.
     """
-    parted = range_parts(df, order, partitions)
+    parted = df if parted else range_parts(df, order, partitions)
     ranked = parted.withColumn("_rank_in_part", F.row_number().over(Window.partitionBy(PART).orderBy(*_cols(order))))
     sizes = parted.groupBy(PART).agg(F.count(F.lit(1)).alias("_part_rows"))
     offsets = sizes.select(
@@ -59,7 +63,12 @@ def dense_key(df: DataFrame, name: str, order: Sequence[str | Column], partition
 
 
 def next_in_key(
-    df: DataFrame, key: str, order: Sequence[str], values: Sequence[str], prefix: str = "next_"
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    prefix: str = "next_",
+    parted: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><v>`` for each of ``values``: its value on the next row of the same ``key``.
 
@@ -67,10 +76,12 @@ def next_in_key(
     Null keys form one group. Within a range partition this is a ``lead``;
     for a partition's last row the next row is the first row of the
     following non-empty partition, looked up in a table with one row per
-    partition.
+    partition. With ``parted`` the frame already carries ``_range_part`` from
+    :func:`range_parts` over ``[key, *order]`` and keeps it.
     """
     full_order = [key, *order]
-    parted = range_parts(df, full_order)
+    keep_part = parted
+    parted = df if parted else range_parts(df, full_order)
     w = Window.partitionBy(PART).orderBy(*full_order)
     out = parted.withColumns(
         {
@@ -94,4 +105,5 @@ def next_in_key(
             for v in values
         }
     )
-    return out.drop(PART, "_has_next_row", "_next_key", "_succ", *[f"_lead_{v}" for v in values])
+    out = out.drop("_has_next_row", "_next_key", "_succ", *[f"_lead_{v}" for v in values])
+    return out if keep_part else out.drop(PART)

@@ -14,14 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.operators.ordered import dense_key, next_in_key
+from shopwright.operators.ordered import dense_key, next_in_key, range_parts
 
 # Sentinel bounds of validity intervals.
 START_OF_TIME = dt.date(1900, 1, 1)
 END_OF_TIME = dt.date(9999, 12, 31)
 
 
-def close_intervals(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def close_intervals(versions: DataFrame, key: str, order: Sequence[str], parted: bool = False) -> DataFrame:
     """Add ``valid_to`` and ``is_current`` from the next version's ``valid_from``.
 
     Two versions starting on one day leave the earlier with ``valid_to`` before
@@ -29,7 +29,7 @@ def close_intervals(versions: DataFrame, key: str, order: Sequence[str]) -> Data
     version is found without grouping an entity's versions in one task, so an
     entity with a very long history does not stall the build.
     """
-    nxt = next_in_key(versions, key, order, ["valid_from"], prefix="_next_")
+    nxt = next_in_key(versions, key, order, ["valid_from"], prefix="_next_", parted=parted)
     following = F.col("_next_valid_from")
     return (
         nxt.withColumn("valid_to", F.coalesce(F.date_sub(following, 1), F.lit(END_OF_TIME)))
@@ -55,8 +55,9 @@ def build_versions(
     ``key``, ``new_value``, ``change_date`` and their own ``position``; changes
     of unknown entities are dropped. Versions are ordered base first, then by
     change date, then by change position. The result has
-    ``key, carried..., attribute, valid_from, valid_to, is_current`` plus the
-    ordering columns ``_entity_pos, _kind, _change_pos``.
+    ``key, carried..., attribute, valid_from`` plus the ordering columns
+    ``_entity_pos, _kind, _change_pos``; :func:`close_and_number` adds the
+    intervals and keys.
     """
     base = entities.select(
         key,
@@ -82,16 +83,21 @@ def build_versions(
         F.lit(1).alias("_kind"),
         "_change_pos",
     )
-    versions = base.unionByName(changed)
-    return close_intervals(versions, key, ["_kind", "valid_from", "_change_pos"])
+    return base.unionByName(changed)
 
 
 VERSION_ORDER = ("_entity_pos", "_kind", "valid_from", "_change_pos")
 
 
-def number_versions(versions: DataFrame, name: str) -> DataFrame:
-    """Dense keys 1..N by entity position, then version order."""
-    return dense_key(versions, name, list(VERSION_ORDER))
+def close_and_number(versions: DataFrame, name: str) -> DataFrame:
+    """Intervals, current flags and dense keys 1..N (entity position, then version order).
+
+    The entity position identifies the entity, so one range partitioning on
+    the version order serves both the next-version lookup and the numbering.
+    """
+    parted = range_parts(versions, list(VERSION_ORDER))
+    closed = close_intervals(parted, "_entity_pos", list(VERSION_ORDER[1:]), parted=True)
+    return dense_key(closed, name, list(VERSION_ORDER), parted=True)
 
 
 def merge_changes(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.dates import year_month
-from shopwright.operators.scd2 import build_versions, merge_changes, number_versions
+from shopwright.operators.scd2 import build_versions, close_and_number, merge_changes
 
 CUSTOMER_CARRIED = ("full_name", "email", "country", "signup_date")
 DIM_CUSTOMER_COLUMNS = (
@@ -20,7 +20,7 @@ DIM_DATE_COLUMNS = ("order_date", "year", "month", "year_month", "quarter")
 
 
 def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Versions of every cleaned customer with intervals and ordering columns.
+    """Versions of every cleaned customer with their ordering columns.
 
     A base version holds the register's segment from 1900-01-01; each cleaned
     change of a known customer opens a version with its new segment, even when
@@ -37,7 +37,7 @@ def dim_customer_scd2(customers: DataFrame, changes: DataFrame) -> DataFrame:
     ``customer_sk`` numbers all versions 1..N by the customer's feed position,
     then version order; it is renumbered on every build.
     """
-    keyed = number_versions(customer_versions(customers, changes), "customer_sk")
+    keyed = close_and_number(customer_versions(customers, changes), "customer_sk")
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 

@@ -86,9 +86,7 @@ class Warehouse:
         """Row count, or None when the table does not exist."""
         return self.read(name).count() if self.exists(name) else None
 
-    def replace_days(
-        self, df: DataFrame, name: str, date_col: str, days: Iterable[dt.date], spread_by: str | None = None
-    ) -> dict[dt.date, int]:
+    def replace_days(self, df: DataFrame, name: str, date_col: str, days: Iterable[dt.date]) -> dict[dt.date, int]:
         """Make the table hold exactly ``df``'s rows for every day in ``days``.
 
         Days present in ``df`` are replaced through a dynamic partition
@@ -96,10 +94,10 @@ class Warehouse:
         but get none now are overwritten with an empty partition. The days
         written are observed during the write itself, so ``df`` is computed
         once and never cached; rows per day are then counted from the written
-        files' metadata. Rows are range-partitioned by day (then
-        ``spread_by``, so that a very large day is split over several tasks)
-        to write few files per day. Returns the rows per day, zero for emptied
-        or empty days.
+        files' metadata. The rows are rebalanced on the day before writing:
+        adaptive execution splits a very large day over several tasks and
+        packs small days together, so each day gets few, reasonably sized
+        files. Returns the rows per day, zero for emptied or empty days.
         """
         days = sorted(set(days))
         if not days:
@@ -113,7 +111,7 @@ class Warehouse:
         seen = Observation(f"days_written_{uuid.uuid4().hex}")
         staged = df.where(F.col(date_col).isin(days)).observe(seen, F.collect_set(date_col).alias("days"))
         (
-            staged.repartitionByRange(date_col, *([spread_by] if spread_by else []))
+            staged.hint("rebalance", date_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(date_col)

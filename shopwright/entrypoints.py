@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.plans import jobs, loading, mart, modelling, quality, reports
+from shopwright.plans import jobs, loading, mart, quality, reports
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
 from shopwright.sources.feeds import read_feeds

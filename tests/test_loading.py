@@ -104,3 +104,19 @@ def test_extract_fails_before_writing_when_a_feed_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="returns_raw"):
         jobs.extract_sources(spark, str(raw), wh)
     assert not wh.exists("staging/customers")
+
+
+def test_gate_names_the_first_failed_check(spark):
+    from shopwright.plans import quality
+
+    m = RetailModel(golden_feeds(spark, orders=[(*o[:1], "C3", *o[2:]) if o[0] == "O4" else o for o in ORDERS]))
+    with pytest.raises(quality.QualityGateError, match="customer_sk_not_null"):
+        quality.enforce(quality.gate_report(m.fct_sales, m.dim_product))
+    absent = quality.gate_report(None, m.dim_product).collect()
+    assert [(r.check, r.violations) for r in absent][:2] == [("fact_exists", 1), ("fact_not_empty", 1)]
+
+
+def test_row_counts_mark_missing_tables(spark):
+    counts = dict(map(tuple, jobs.table_row_counts(_wh(spark)).collect()))
+    assert set(counts) == {"dim_customer_scd", "dim_product", "dim_date", "fct_sales", "sales_monthly", "rejects"}
+    assert all(v is None for v in counts.values())

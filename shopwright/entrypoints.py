@@ -370,3 +370,7 @@ def returns_by_return_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 def unsold_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(spark, raw_dir)
     return reports.unsold_products(m.rows("products"), m.fct_sales)
+
+
+def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.customer_lifetime_value(_model(spark, raw_dir).fct_sales)

@@ -357,7 +357,7 @@ SELECT line_no, {_num('quantity', 12, 3)} AS quantity, {_num('unit_price', 14, 4
        {_num('discount_pct', 7, 4)} AS discount_pct
 FROM order_items_raw"""
 FIRST_LINES_SQL = """
-SELECT order_item_id, min(line_no) AS line_no, arg_min(quantity, line_no) AS quantity, count(*) AS copies
+SELECT order_item_id, min(line_no) AS line_no, arg_min_null(quantity, line_no) AS quantity, count(*) AS copies
 FROM order_items_raw GROUP BY order_item_id"""
 RETURNS_PER_ITEM_SQL = WAREHOUSE_CTES + """
 SELECT order_item_id, count(*) AS return_count, CAST(sum(qty_returned) AS DECIMAL(38,3)) AS qty_returned_total,
@@ -444,3 +444,9 @@ GROUP BY order_date"""
 UNSOLD_PRODUCTS_SQL = WAREHOUSE_CTES + """
 SELECT p.product_id, p.product_name, p.category, p.list_price FROM clean_products p
 WHERE NOT EXISTS (SELECT 1 FROM fct_sales f WHERE f.product_id = p.product_id)"""
+CUSTOMER_LIFETIME_VALUE_SQL = WAREHOUSE_CTES + """
+SELECT customer_id, count(DISTINCT order_id) AS order_count,
+       CAST(sum(net_after_returns) AS DECIMAL(38,11)) AS net_revenue, CAST(sum(margin) AS DECIMAL(38,11)) AS margin,
+       arg_min_null(segment_at_order, (order_date, order_id)) AS first_segment,
+       arg_max_null(segment_at_order, (order_date, order_id)) AS latest_segment
+FROM fct_sales WHERE customer_id IS NOT NULL GROUP BY customer_id"""

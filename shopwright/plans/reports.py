@@ -447,3 +447,19 @@ def unsold_products(products: DataFrame, fct: DataFrame) -> DataFrame:
     """Catalogue lines whose product id has no sales line at all, for assortment review."""
     sold = fct.select("product_id").distinct()
     return find_orphans(products, sold, "product_id").select("product_id", "product_name", "category", "list_price")
+
+
+def customer_lifetime_value(fct: DataFrame) -> DataFrame:
+    """Per customer with sales: orders, net revenue and margin over the whole history, first and latest segment.
+
+    The segments are those at order time of the customer's earliest and latest
+    order (by day, then order id); all lines of one order share them.
+    """
+    when = F.struct("order_date", "order_id")
+    return fct.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        _money("net_after_returns").alias("net_revenue"),
+        _money("margin").alias("margin"),
+        F.min_by("segment_at_order", when).alias("first_segment"),
+        F.max_by("segment_at_order", when).alias("latest_segment"),
+    )

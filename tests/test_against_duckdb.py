@@ -64,6 +64,7 @@ CASES = [
     ("heavy_hitter_products", e.heavy_hitter_products, q.HEAVY_HITTER_PRODUCTS_SQL, 0),
     ("days_to_reload", e.days_to_reload, q.DAYS_TO_RELOAD_SQL, 0),
     ("unsold_products", e.unsold_products, q.UNSOLD_PRODUCTS_SQL, 0),
+    ("customer_lifetime_value", e.customer_lifetime_value, q.CUSTOMER_LIFETIME_VALUE_SQL, 0),
 ]
 
 # Folders: the smallest scale for every case, the odd tables for the core chain.

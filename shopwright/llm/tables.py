@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.session import shared_dir
 
 # Rows handed to a Python function at once hold at most about this many bytes.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

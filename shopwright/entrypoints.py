@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopwright.plans import jobs, loading, mart, quality, reports
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
-from shopwright.sources.feeds import read_feeds
+from shopwright.sources.feeds import feed_path, read_feeds
 from shopwright.sources.warehouse import Warehouse
 
 LOAD_DAY = dt.date(2024, 12, 2)
@@ -374,3 +374,13 @@ def unsold_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.customer_lifetime_value(_model(spark, raw_dir).fct_sales)
+
+
+def category_return_reasons(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(spark, raw_dir)
+    reasons = spark.read.parquet(feed_path(raw_dir, "return_reasons"))
+    return reports.category_return_reasons(m.rows("returns"), m.rows("order_items"), m.rows("products"), reasons)
+
+
+def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.bought_together(_model(spark, raw_dir).fct_sales)

@@ -57,11 +57,16 @@ def title_case(c: Column | str) -> Column:
     """Stripped text where each run of letters starts upper case and continues lower case.
 
     ``jean-pierre o'NEIL`` gives ``Jean-Pierre O'Neil``. Digits, punctuation and
-    inner spaces are kept. Blank input gives null.
+    inner spaces are kept. A letter without a capital of its own (a sharp s, a
+    ligature) stays small. Blank input gives null.
     """
-    pieces = F.split(blank_to_null(c), _RUN_OF_LETTERS_START)
-    capitalised = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(p.substr(F.lit(1), F.lit(1))), F.lower(p.substr(F.lit(2), F.length(p)))),
-    )
-    return F.array_join(capitalised, "")
+    # The lower case of a dotted capital I is two characters; it is read as a plain I.
+    pieces = F.split(F.translate(blank_to_null(c), "\u0130", "I"), _RUN_OF_LETTERS_START)
+
+    def capitalise(piece: Column) -> Column:
+        lower = F.lower(piece)
+        first = lower.substr(F.lit(1), F.lit(1))
+        capital = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        return F.concat(capital, lower.substr(F.lit(2), F.length(lower)))
+
+    return F.array_join(F.transform(pieces, capitalise), "")

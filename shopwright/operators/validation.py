@@ -71,12 +71,6 @@ def flag_missing(df: DataFrame, column: str, flag: str) -> DataFrame:
     return df.withColumns({flag: missing, column: F.when(~missing, F.col(column))})
 
 
-def keep_known(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Rows of ``child`` whose ``key`` exists in ``parent`` (a semi-join; null keys are dropped)."""
-    pk = parent_key or key
-    return child.join(parent.select(F.col(pk).alias("_parent_key")), F.col(key) == F.col("_parent_key"), "left_semi")
-
-
 def find_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose ``key`` is absent from ``parent`` (an anti-join; null keys are orphans)."""
     pk = parent_key or key

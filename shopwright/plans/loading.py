@@ -30,14 +30,17 @@ def day_span(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def load_days(model: RetailModel, wh: Warehouse, days: list[dt.date]) -> DataFrame:
-    """Replace the given days of the fact with fresh lines and audit each day; returns the audit rows."""
+def load_days(model: RetailModel, wh: Warehouse, days: list[dt.date], load: str | None = None) -> DataFrame:
+    """Replace the given days of the fact with fresh lines and audit each day; returns the audit rows.
+
+    Repeating a load under the same ``load`` name leaves one audit row per day.
+    """
     days = sorted(set(days))
     if not days:
         return wh.spark.createDataFrame([], AUDIT_SCHEMA)
     lines = model.fact_lines((days[0], days[-1])).select(*FACT_COLUMNS)
     counts = wh.replace_days(lines, FACT_TABLE, "order_date", days)
-    return wh.append_audit(FACT_TABLE, counts)
+    return wh.append_audit(FACT_TABLE, counts, load=load)
 
 
 def load_fact_day(model: RetailModel, wh: Warehouse, ds: dt.date) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from shopwright.functions.dates import parse_date, utc_date, year_month
-from shopwright.functions.money import pct, round_money
+from shopwright.functions.money import pct, round_money, rounded_ratio
 from shopwright.functions.numbers import parse_decimal
-from shopwright.functions.text import title_case
+from shopwright.functions.text import lower_clean, null_tokens, title_case
 from shopwright.operators.ordered import next_in_key
 from shopwright.operators.validation import find_orphans, union_all
 from shopwright.plans.cleaning import MONEY, QUANTITY, RATE
@@ -97,13 +97,19 @@ def reject_summary(rejects: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame
 
 
 def orphan_report(items: DataFrame, orders: DataFrame, customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Cleaned rows whose parent key is missing, where no cleaner rejects them."""
+    """Cleaned rows whose parent key is missing, where no cleaner rejects them.
+
+    Child rows are counted per key before the join, so a key on a large share
+    of the rows (a guest account) is one row there.
+    """
 
     def orphans(relation: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
         keys = parent.select(F.col(parent_key).alias("_parent")).distinct().withColumn("_found", F.lit(True))
-        joined = child.select(key).join(keys, F.col(key) == F.col("_parent"), "left")
+        per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        joined = per_key.join(keys, F.col(key) == F.col("_parent"), "left")
         return joined.agg(
-            F.count(F.lit(1)).alias("child_rows"), F.count_if(F.col("_found").isNull()).alias("orphan_rows")
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
         ).select(F.lit(relation).alias("relation"), "child_rows", "orphan_rows")
 
     return union_all(
@@ -300,7 +306,7 @@ def return_lag_by_category(fct: DataFrame, returns: DataFrame, products: DataFra
     lagged = lagged.join(product_categories(products), "product_id", "left")
     return lagged.groupBy("category").agg(
         F.count(F.lit(1)).alias("returns"),
-        F.round(F.avg(F.col("_lag").cast(DecimalType(10, 0))), 2).cast(DecimalType(10, 2)).alias("avg_lag_days"),
+        rounded_ratio(F.sum("_lag"), F.count("_lag"), 2).cast(DecimalType(10, 2)).alias("avg_lag_days"),
         F.min("_lag").cast("int").alias("min_lag_days"),
         F.max("_lag").cast("int").alias("max_lag_days"),
     )
@@ -379,7 +385,10 @@ def discount_band_revenue(fct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         _money("gross_amount").alias("gross_amount"),
         _money("net_amount").alias("net_amount"),
-    ).withColumn("discount_given", (F.col("gross_amount") - F.col("net_amount")).cast(SUM_MONEY))
+    ).withColumn(
+        # One digit less before the point leaves the difference all eleven after it.
+        "discount_given", (F.col("gross_amount").cast("decimal(37,11)") - F.col("net_amount").cast("decimal(37,11)")).cast(SUM_MONEY)
+    )
 
 
 def cohort_revenue(wide_fact: DataFrame) -> DataFrame:
@@ -463,3 +472,50 @@ def customer_lifetime_value(fct: DataFrame) -> DataFrame:
         F.min_by("segment_at_order", when).alias("first_segment"),
         F.max_by("segment_at_order", when).alias("latest_segment"),
     )
+
+
+def category_return_reasons(returns: DataFrame, items: DataFrame, products: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Per product category and month of return: returns, units and share of returns for each reason given.
+
+    ``reasons`` is the raw feed of reasons; the first one sent for a return
+    counts. Returns without a reason form the group whose ``reason`` is null.
+    """
+    given = reasons.groupBy("return_id").agg(F.min_by("return_reason", "line_no").alias("reason"))
+    lines = items.select("order_item_id", "product_id").join(product_categories(products), "product_id", "left")
+    counted = (
+        returns.select("return_id", "order_item_id", "qty_returned", year_month("return_date").alias("return_month"))
+        .join(lines, "order_item_id", "left")
+        .join(given, "return_id", "left")
+        .groupBy("category", "return_month", lower_clean(null_tokens("reason")).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("returns"), F.sum("qty_returned").cast("decimal(38,3)").alias("qty_returned"))
+    )
+    # One row per reason: a group holds as many rows as there are reasons.
+    month = Window.partitionBy("category", "return_month")
+    return counted.withColumn("_all", F.sum("returns").over(month)).select(
+        "category", "return_month", "reason", "returns", "qty_returned",
+        pct("returns", "_all", 2).cast(DecimalType(7, 2)).alias("share_pct"),
+    )
+
+
+def bought_together(fct: DataFrame, n: int = 5) -> DataFrame:
+    """For every product, the ``n`` products found with it in the most orders, and how far that exceeds chance."""
+    baskets = fct.where("product_id is not null and order_id is not null").select("order_id", "product_id").distinct()
+    orders = fct.agg(F.count_distinct("order_id").alias("_all"))
+    sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    other = baskets.withColumnRenamed("product_id", "companion_id")
+    # Pairs are formed within an order only, once each, and counted before they are listed from both sides.
+    pairs = baskets.join(other, "order_id").where("product_id < companion_id")
+    counted = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together"))
+    both = counted.unionByName(
+        counted.select(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "orders_together")
+    )
+    order = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    companions = sizes.select(F.col("product_id").alias("companion_id"), F.col("_orders").alias("_companion_orders"))
+    lift = F.col("orders_together") * F.col("_all") / (F.col("_orders") * F.col("_companion_orders"))
+    return (
+        best.join(sizes, "product_id")
+        .join(companions, "companion_id")
+        .crossJoin(F.broadcast(orders))  # one row
+        .select("product_id", F.col("rank").cast("int"), "companion_id", "orders_together", lift.cast("double").alias("lift"))
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -131,10 +132,16 @@ class Warehouse:
             }
         return {d: counts.get(d, 0) if d in written else 0 for d in days}
 
-    def append_audit(self, table_name: str, rows_per_day: dict[dt.date, int], status: str = "success") -> DataFrame:
-        """Append one audit row per day and return the appended rows."""
+    def append_audit(
+        self, table_name: str, rows_per_day: dict[dt.date, int], status: str = "success", load: str | None = None
+    ) -> DataFrame:
+        """Log one audit row per day and return the logged rows.
+
+        Each load has a folder of its own, so a load repeated under the same
+        ``load`` name replaces its rows instead of adding them again.
+        """
         logged_at = utc_now()
         rows = [(d, table_name, int(n), status, logged_at) for d, n in sorted(rows_per_day.items())]
         audit = self.spark.createDataFrame(rows, AUDIT_SCHEMA)
-        self.append(audit, "audit_runs")
+        audit.write.mode("overwrite").parquet(f"{self.path('audit_runs')}/load={load or uuid.uuid4().hex}")
         return audit

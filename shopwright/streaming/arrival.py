@@ -9,6 +9,8 @@ lives in the checkpoint folder, so a stopped job resumes where it stopped.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,10 +90,12 @@ def load_on_arrival(
     """Reload the order days each batch of landed orders touches, then refresh the mart and run the gate.
 
     ``feeds`` are the complete raw feeds other than orders; they are cleaned
-    and stored once before the stream starts. Each batch's cleaned orders are
+    and stored, and the customer dimension built, once before the stream starts. Each batch's cleaned orders are
     stored under ``arrived_orders``; every day with a completed order in the
     batch is rebuilt whole from all orders received so far (late orders thus
-    update their old day), with one audit row per day. The gate report of each
+    update their old day), with one audit row per day, also if the batch is
+    handled again after a failure. The mart and the gate follow every batch, even
+    one without completed orders. The gate report of each
     batch goes to ``gate_runs``; a failed gate does not stop later batches.
     """
     run_ts = utc_now()
@@ -99,6 +103,10 @@ def load_on_arrival(
     stored = {name: clean_feed(base, wh, name) for name in ("products", "customers", "customer_changes")}
     stored["order_items"] = clean_feed(RetailModel(feeds, run_ts, cleaned_rows=dict(stored)), wh, "order_items")
     stored["returns"] = clean_feed(RetailModel(feeds, run_ts, cleaned_rows=dict(stored)), wh, "returns")
+    wh.write(RetailModel(feeds, run_ts, cleaned_rows=dict(stored)).dim_customer, "dim_customer_scd")
+    dim_customer = wh.read("dim_customer_scd")
+    wh.create_if_missing(loading.FACT_TABLE)
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_orders(batch, F.lit(run_ts).cast("timestamp"))
@@ -112,10 +120,8 @@ def load_on_arrival(
             .distinct()
             .collect()
         ]
-        if not days:
-            return
-        model = RetailModel(feeds, run_ts, cleaned_rows={**stored, "orders": arrived})
-        loading.load_days(model, wh, days)
+        model = RetailModel(feeds, run_ts, cleaned_rows={**stored, "orders": arrived}, dim_customer=dim_customer)
+        loading.load_days(model, wh, days, load=f"stream-{stream}-batch-{batch_id}")
         loading.refresh_sales_monthly(wh, model.dim_date)
         report = quality.gate_report(wh.read("fct_sales"), model.dim_product)
         report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(

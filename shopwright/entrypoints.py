@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.plans import jobs, loading, mart, quality, reports
+from shopwright.operators.joins import join_point_in_time
+from shopwright.plans import jobs, loading, mart, quality, reports, restatements
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
 from shopwright.sources.feeds import feed_path, read_feeds
@@ -24,6 +25,8 @@ SNAPSHOT_DAY = dt.date(2025, 1, 1)
 BACKFILL_START = dt.date(2024, 7, 1)
 BACKFILL_END = dt.date(2025, 6, 30)
 RELOAD_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+# First days of the months from August 2024 to October 2025.
+CLOSINGS = [dt.date(2024 + m // 12, m % 12 + 1, 1) for m in range(7, 22)]
 
 
 def _model(spark: SparkSession, raw_dir: str) -> RetailModel:
@@ -135,16 +138,13 @@ def customer_snapshot_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_version_at_order(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from shopwright.operators.joins import join_point_in_time
-
     m = _model(spark, raw_dir)
     orders = m.rows("orders").select("line_no", "order_id", "customer_id", "order_date")
     versions = m.dim_customer.select(
         "customer_id", "valid_from", "valid_to", "customer_sk", F.col("segment").alias("segment_at_order")
     )
     return join_point_in_time(
-        orders, versions, "customer_id", "order_date", take=["customer_sk", "segment_at_order"],
-        bounds=m.calendar_bounds,
+        orders, versions, "customer_id", "order_date", m.order_quarters, take=["customer_sk", "segment_at_order"]
     ).select("line_no", "order_id", "customer_id", "order_date", "customer_sk", "segment_at_order")
 
 
@@ -199,7 +199,8 @@ def audit_latest_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def days_to_reload(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.days_to_reload(_model(spark, raw_dir).wide_fact, RELOAD_CUTOFF)
+    m = _model(spark, raw_dir)
+    return reports.days_to_reload(m.rows("order_items"), m.rows("orders"), m.returns_of_any_line, RELOAD_CUTOFF)
 
 
 def sales_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -238,11 +239,7 @@ def run_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sizes after a published transform, a load of every calendar day and the mart."""
     wh = new_warehouse(spark)
-    jobs.run_transform(spark, raw_dir, wh)
-    m = jobs.warehouse_model(wh)
-    if m.calendar_bounds:
-        loading.backfill_fact(m, wh, *m.calendar_bounds)
-    loading.refresh_sales_monthly(wh, wh.read("dim_date"))
+    jobs.build_warehouse(spark, raw_dir, wh)
     return jobs.table_row_counts(wh)
 
 
@@ -384,3 +381,13 @@ def category_return_reasons(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.bought_together(_model(spark, raw_dir).fct_sales)
+
+
+def order_line_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(spark, raw_dir)
+    return reports.order_line_outcomes(m.order_items.tagged, m.orders.tagged, m.rows("products"))
+
+
+def revenue_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(spark, raw_dir)
+    return restatements.revenue_restatements(m.feeds, m.rows("products"), CLOSINGS)

@@ -15,16 +15,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def quarters_of(df: DataFrame, date_col: str) -> list[dt.date]:
+    """First days of the calendar quarters in which ``df`` has rows (four a year at most)."""
+    rows = df.select(F.trunc(date_col, "QUARTER").alias("q")).distinct().where("q is not null").collect()
+    return sorted(r.q for r in rows)
+
+
 def join_point_in_time(
     facts: DataFrame,
     versions: DataFrame,
     key: str,
     at: str,
+    quarters: Sequence[dt.date],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     take: Sequence[str | Column] = (),
-    bounds: tuple[dt.date, dt.date] | None = None,
-    bucket: str = "quarter",
 ) -> DataFrame:
     """Left-join each fact to the version of its ``key`` valid on date ``at``.
 
@@ -32,39 +38,28 @@ def join_point_in_time(
     facts without one keep nulls in ``take``. Versions whose interval is empty
     never match.
 
-    The range condition is turned into an equi-join on ``(key, bucket)``: each
-    version is listed under every calendar bucket (quarter by default) that its
-    interval, clipped to ``bounds``, overlaps, and each fact under the bucket of
-    its date. A key with many versions therefore pairs each fact only with the
-    versions of the same bucket instead of with all of them. ``bounds`` should
-    cover every fact date; facts outside it find no version.
+    The range condition is turned into an equi-join on ``(key, quarter)``: each
+    version is listed under those of ``quarters`` that its interval overlaps, and
+    each fact under the quarter of its date. A key with many versions therefore
+    pairs each fact only with the versions of the same quarter. ``quarters`` are
+    those that hold facts (:func:`quarters_of`), so a single far-off date adds one
+    quarter and not all those before it; facts of other quarters find no version.
     """
-    unit = {"month": "MM", "quarter": "QUARTER", "year": "YEAR"}[bucket]
-    step = {"month": "1 month", "quarter": "3 months", "year": "1 year"}[bucket]
-    vf, vt = F.col(valid_from), F.col(valid_to)
-    lo_c, hi_c = vf, vt
-    if bounds is not None:
-        lo_c = F.greatest(vf, F.lit(bounds[0]))
-        hi_c = F.least(vt, F.lit(bounds[1]))
     take_cols = [F.col(c) if isinstance(c, str) else c for c in take]
-    right = (
-        versions.filter(lo_c <= hi_c)
-        .select(
-            F.col(key).alias("_pit_key"),
-            vf.alias("_pit_from"),
-            vt.alias("_pit_to"),
-            F.explode(
-                F.sequence(F.trunc(lo_c, unit), F.trunc(hi_c, unit), F.expr(f"interval {step}"))
-            ).alias("_pit_bucket"),
-            *take_cols,
-        )
+    listed = F.array(*[F.lit(q) for q in quarters]).cast("array<date>")
+    first, last = F.trunc(valid_from, "QUARTER"), F.col(valid_to)
+    right = versions.where(F.col(valid_from) <= last).select(
+        F.col(key).alias("_pit_key"),
+        F.col(valid_from).alias("_pit_from"),
+        last.alias("_pit_to"),
+        F.explode(F.filter(listed, lambda q: (q >= first) & (q <= last))).alias("_pit_quarter"),
+        *take_cols,
     )
-    left = facts.withColumn("_pit_bucket", F.trunc(F.col(at), unit))
+    left = facts.withColumn("_pit_at", F.trunc(at, "QUARTER"))
     cond = (
-        (left[key] == right["_pit_key"])
-        & (left["_pit_bucket"] == right["_pit_bucket"])
-        & (left[at] >= right["_pit_from"])
-        & (left[at] <= right["_pit_to"])
+        (F.col(key) == F.col("_pit_key"))
+        & (F.col("_pit_at") == F.col("_pit_quarter"))
+        & (F.col(at) >= F.col("_pit_from"))
+        & (F.col(at) <= F.col("_pit_to"))
     )
-    joined = left.join(right, cond, "left")
-    return joined.drop("_pit_key", "_pit_from", "_pit_to").drop(right["_pit_bucket"]).drop(left["_pit_bucket"])
+    return left.join(right, cond, "left").drop("_pit_key", "_pit_from", "_pit_to", "_pit_quarter", "_pit_at")

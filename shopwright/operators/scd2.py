@@ -115,31 +115,28 @@ def merge_changes(
     """Upsert a batch of changes into an existing dimension instead of rebuilding it.
 
     Existing versions keep their surrogate keys; new versions get keys above
-    the current maximum, in entity position then version order. Intervals and
-    current flags are recomputed for every entity. Within an entity, existing
-    versions are ordered by start date then key, and a new version starting on
-    the same day as an existing one comes after it.
+    the current maximum, in entity position then version order. Only entities
+    in the batch get new intervals and current flags; the others pass through.
+    Within an entity the base version (the one with its smallest key) stays
+    first; the others follow by start date, an existing version before a new one
+    of the same day.
     """
-    old = dim.select(
-        sk, key, *carried, attribute, "valid_from",
-        F.lit(0).alias("_new"), F.col(sk).alias("_order_in_batch"),
-    )
+    columns = [sk, key, *carried, attribute, "valid_from"]
     entity_cols = entities.select(key, *carried, F.col(position).alias("_entity_pos"))
-    fresh = (
-        changes.select(
-            key,
-            F.col(new_value).alias(attribute),
-            F.col(change_date).alias("valid_from"),
-            F.col(position).cast("long").alias("_change_pos"),
-        )
-        .join(entity_cols, key, "inner")
-    )
+    fresh = changes.select(
+        key,
+        F.col(new_value).alias(attribute),
+        F.col(change_date).alias("valid_from"),
+        F.col(position).cast("long").alias("_change_pos"),
+    ).join(entity_cols, key, "inner")
     top = dim.agg(F.max(sk)).first()[0] or 0
     fresh = dense_key(fresh, "_new_rank", ["_entity_pos", "valid_from", "_change_pos"])
-    fresh = fresh.select(
-        (F.col("_new_rank") + F.lit(top)).cast("long").alias(sk),
-        key, *carried, attribute, "valid_from",
-        F.lit(1).alias("_new"), F.col("_change_pos").alias("_order_in_batch"),
-    )
-    merged = old.unionByName(fresh)
-    return close_intervals(merged, key, ["valid_from", "_new", "_order_in_batch"]).drop("_new", "_order_in_batch")
+    fresh = fresh.withColumn(sk, (F.col("_new_rank") + F.lit(top)).cast("long")).select(*columns)
+    touched = fresh.select(key).distinct()
+    old = dim.join(touched, key, "left_semi").select(*columns)
+    base = old.groupBy(key).agg(F.min(sk).alias(sk)).select(sk, F.lit(0).alias("_kind"))
+    merged = old.unionByName(fresh).join(base, sk, "left").withColumn("_kind", F.coalesce("_kind", F.lit(1)))
+    # Keys grow with every batch and follow the order of changes inside it.
+    closed = close_intervals(merged, key, ["_kind", "valid_from", sk]).drop("_kind")
+    untouched = dim.join(touched, key, "left_anti").select(*closed.columns)
+    return untouched.unionByName(closed)

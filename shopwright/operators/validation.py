@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.text import _col as _c
-from shopwright.functions.text import strip_ws
+from shopwright.functions.text import null_tokens, strip_ws
 
 REASON = "reason"
 FIRST = "_first_of_key"
@@ -105,9 +105,10 @@ def tag_rejects(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame
 def quarantine(tagged: DataFrame, source: str, key: str, rejected_at: Column) -> DataFrame:
     """Rejected rows as ``(source, business_key, reason, rejected_at)``.
 
-    The key is kept as text; ``?`` stands for a feed without that column.
+    The key is kept as text, null if it is empty or a missing-value token; ``?``
+    stands for a feed without that column.
     """
-    business_key = F.col(key).cast("string") if key in tagged.columns else F.lit("?")
+    business_key = null_tokens(F.col(key).cast("string")) if key in tagged.columns else F.lit("?")
     return tagged.filter(F.col(REASON).isNotNull()).select(
         F.lit(source).alias("source"),
         business_key.alias("business_key"),

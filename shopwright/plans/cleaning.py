@@ -10,6 +10,8 @@ rejection cascades from products to lines to returns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,16 +128,19 @@ def product_lookup(products: DataFrame) -> DataFrame:
     )
 
 
-def clean_order_items(raw: DataFrame, products: DataFrame, rejected_at: Column) -> Cleaned:
+def clean_order_items(
+    raw: DataFrame, products: DataFrame, rejected_at: Column, mark: Callable[[DataFrame, str], DataFrame] = mark_first_of_key
+) -> Cleaned:
     """Deduplicate order lines, type their numbers, check products, fill missing prices.
 
     ``products`` is the cleaned catalogue. Rules: ``duplicate_key`` (an earlier
     line has the id), ``invalid_quantity`` (null or not above zero; fractions
     kept), ``orphan_key`` (product absent from the catalogue). A null unit
-    price takes the catalogue price; a null discount is zero.
+    price takes the catalogue price; a null discount is zero. ``mark`` decides
+    which row of an id is the first.
     """
     lookup = product_lookup(products)
-    df = mark_first_of_key(raw, "order_item_id").join(lookup, "product_id", "left")
+    df = mark(raw, "order_item_id").join(lookup, "product_id", "left")
     df = df.withColumns(
         {
             "quantity": parse_decimal("quantity", *QUANTITY),
@@ -156,7 +161,9 @@ def clean_order_items(raw: DataFrame, products: DataFrame, rejected_at: Column)
     return split_tagged(tagged, cols, "order_items", "order_item_id", rejected_at)
 
 
-def clean_returns(raw: DataFrame, items: DataFrame | None, rejected_at: Column) -> Cleaned:
+def clean_returns(
+    raw: DataFrame, items: DataFrame | None, rejected_at: Column, mark: Callable[[DataFrame, str], DataFrame] = mark_first_of_key
+) -> Cleaned:
     """Deduplicate returns and check quantity, parent line and date.
 
     ``items`` is the cleaned order lines (unique ids). Rules: ``duplicate_key``,
@@ -164,9 +171,10 @@ def clean_returns(raw: DataFrame, items: DataFrame | None, rejected_at: Column)
     cleaned lines), ``invalid_date``. Over-returns, zero and negative
     quantities are kept. With ``items`` None the orphan rule is skipped: the
     kept rows are then a superset that equals the full result once joined to
-    cleaned lines, which is all the sales fact needs.
+    cleaned lines, which is all the sales fact needs. ``mark`` decides which row
+    of an id is the first.
     """
-    df = mark_first_of_key(raw, "return_id")
+    df = mark(raw, "return_id")
     if items is not None:
         known = items.select("order_item_id", F.lit(True).alias("_known_item"))
         df = df.join(known, "order_item_id", "left")

@@ -16,6 +16,7 @@ again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from pyspark.sql.types import (
 )
 
 from shopwright.operators.joins import join_point_in_time
+from shopwright.session import shared_dir
 
 MEASURE = DecimalType(38, 11)
 
@@ -61,15 +63,13 @@ FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
 def returns_per_line(returns: DataFrame) -> DataFrame:
     """Per order line of the cleaned returns: count, exact total, first and last return day.
 
-    Totals are neither capped nor truncated; ``_last_received_at`` is the latest
-    landing time among the line's returns.
+    Totals are neither capped nor truncated.
     """
     return returns.groupBy("order_item_id").agg(
         F.count(F.lit(1)).alias("return_count"),
         F.sum("qty_returned").cast(DecimalType(38, 3)).alias("qty_returned_total"),
         F.min("return_date").alias("first_return_date"),
         F.max("return_date").alias("last_return_date"),
-        F.max("received_at").alias("_last_received_at"),
     )
 
 
@@ -102,14 +102,20 @@ def sales_measures(df: DataFrame) -> DataFrame:
     )
 
 
+def quarter_start(day: dt.date) -> dt.date:
+    """First day of the calendar quarter of ``day``."""
+    return dt.date(day.year, day.month - (day.month - 1) % 3, 1)
+
+
 def fact_lines(
     items: DataFrame,
     orders: DataFrame,
     products: DataFrame,
     returns: DataFrame,
     dim_customer: DataFrame,
-    bounds: tuple[dt.date, dt.date] | None,
+    quarters: Sequence[dt.date],
     days: tuple[dt.date, dt.date] | None = None,
+    few: bool = False,
 ) -> DataFrame:
     """Fact lines of completed orders, optionally only those dated within ``days``.
 
@@ -117,30 +123,26 @@ def fact_lines(
     and each catalogue row of its product, so repeated orders or products
     multiply lines, and lines of unknown orders vanish. The customer version is
     the one valid on the order date. Besides the fact columns the result
-    carries ``_order_received_at``, ``_item_received_at``,
-    ``_returns_received_at``, ``_country`` and ``_signup_date`` for reports.
-    ``bounds`` must cover all order dates (the calendar). ``returns`` may be
-    the cleaned returns or returns checked by every rule but the parent-line
-    one: the join to cleaned lines makes both give the same fact.
+    carries ``_country`` and ``_signup_date`` for reports. ``quarters`` are those
+    with orders. ``returns`` may be the cleaned returns or returns checked by
+    every rule but the parent-line one: the join to cleaned lines makes both
+    give the same fact. ``few`` suits short spans of days: the lines are stored
+    first, and only their own returns are totalled instead of those of all time.
     """
     completed = orders.filter(F.col("status") == "completed")
     if days is not None:
         completed = completed.filter(F.col("order_date").between(F.lit(days[0]), F.lit(days[1])))
-        bounds = days
-    lines = items.withColumnRenamed("received_at", "_item_received_at").join(
-        completed.select(
-            "order_id", "customer_id", "order_date", "channel", F.col("received_at").alias("_order_received_at")
-        ),
-        "order_id",
-        "inner",
-    )
+        quarters = [q for q in quarters if quarter_start(days[0]) <= q <= days[1]]
+    lines = items.join(completed.select("order_id", "customer_id", "order_date", "channel"), "order_id", "inner")
+    if few:
+        shared_dir(items.sparkSession)
+        lines = lines.checkpoint(eager=True)
+        returns = returns.join(lines.select("order_item_id").distinct(), "order_item_id", "left_semi")
     cost = products.select("product_id", "unit_cost")
     lines = lines.join(cost, "product_id", "left").withColumn(
         "unit_cost", F.coalesce(F.col("unit_cost"), F.lit(0).cast(DecimalType(14, 4)))
     )
-    per_line = returns_per_line(returns).select(
-        "order_item_id", "qty_returned_total", F.col("_last_received_at").alias("_returns_received_at")
-    )
+    per_line = returns_per_line(returns).select("order_item_id", "qty_returned_total")
     lines = lines.join(per_line, "order_item_id", "left").withColumn(
         "qty_returned", capped_returns(F.col("qty_returned_total"), F.col("quantity"))
     )
@@ -149,15 +151,11 @@ def fact_lines(
         F.col("segment").alias("segment_at_order"),
         F.col("country").alias("_country"), F.col("signup_date").alias("_signup_date"),
     )
-    if bounds is None:
-        # No cleaned order at all: the join above is empty, any bucket range will do.
-        bounds = (dt.date(1970, 1, 1), dt.date(1970, 1, 1))
     lines = join_point_in_time(
-        lines, versions, "customer_id", "order_date",
-        take=["customer_sk", "segment_at_order", "_country", "_signup_date"], bounds=bounds,
+        lines, versions, "customer_id", "order_date", quarters,
+        take=["customer_sk", "segment_at_order", "_country", "_signup_date"],
     )
-    extra = ["_order_received_at", "_item_received_at", "_returns_received_at", "_country", "_signup_date"]
-    return sales_measures(lines).select(*FACT_COLUMNS, *extra)
+    return sales_measures(lines).select(*FACT_COLUMNS, "_country", "_signup_date")
 
 
 def fct_sales(lines: DataFrame) -> DataFrame:

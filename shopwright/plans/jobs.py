@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -19,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from shopwright.operators.validation import union_all
 from shopwright.plans import loading, modelling, quality
 from shopwright.plans.model import CLEANED, RetailModel
-from shopwright.sources.feeds import FEED_NAMES, FEEDS, feed_path, read_feed
+from shopwright.sources.feeds import FEED_NAMES, FEEDS, missing_feeds, read_feed
 from shopwright.sources.warehouse import Warehouse, utc_now
 
 REJECTS_SCHEMA = StructType(
@@ -49,22 +48,16 @@ def _counts(wh: Warehouse, names) -> DataFrame:
     return wh.spark.createDataFrame([(n, wh.row_count(n)) for n in names], COUNT_SCHEMA)
 
 
-def extract_sources(spark: SparkSession, raw_dir: str, wh: Warehouse) -> DataFrame:
+def extract_sources(spark: SparkSession, raw_dir: str, wh: Warehouse, file_format: str = "parquet") -> DataFrame:
     """Stage the six feeds as text, after checking that all exist; clears the previous rejects.
 
-    Returns one row per feed with the number of rows staged.
+    The feeds are landed Parquet tables or, with ``file_format`` ``csv``, headed
+    CSV files. Returns one row per feed with the number of rows staged.
     """
-    feeds = {}
-    missing = []
-    for name in FEED_NAMES:
-        try:
-            feeds[name] = read_feed(spark, raw_dir, name)
-        except AnalysisException:
-            missing.append(feed_path(raw_dir, name))
-    if missing:
+    if missing := missing_feeds(spark, raw_dir, file_format):
         raise FileNotFoundError(f"missing feed(s): {', '.join(missing)}")
-    for name, df in feeds.items():
-        wh.write(df, f"staging/{name}")
+    for name in FEED_NAMES:
+        wh.write(read_feed(spark, raw_dir, name, file_format), f"staging/{name}")
     wh.write(spark.createDataFrame([], REJECTS_SCHEMA), "rejects")
     return _counts(wh, [f"staging/{n}" for n in FEED_NAMES]).select(
         F.regexp_replace("table_name", "^staging/", "").alias("feed"), F.col("row_count").alias("rows_staged")
@@ -123,9 +116,11 @@ def publish_reference_tables(wh: Warehouse, model: RetailModel, rejects: DataFra
     return _counts(wh, PUBLISHED)
 
 
-def run_transform(spark: SparkSession, raw_dir: str, wh: Warehouse, run_ts: dt.datetime | None = None) -> DataFrame:
+def run_transform(
+    spark: SparkSession, raw_dir: str, wh: Warehouse, run_ts: dt.datetime | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Extract, clean, model and publish in one run; signals downstream loads at the end."""
-    extract_sources(spark, raw_dir, wh)
+    extract_sources(spark, raw_dir, wh, file_format)
     cleaned = clean_and_store(staged_feeds(wh), wh, run_ts or utc_now())
     counts = publish_reference_tables(wh, cleaned)
     wh.append(spark.createDataFrame([("curated_published", utc_now())], EVENTS_SCHEMA), "curated_events")
@@ -137,6 +132,16 @@ def warehouse_model(wh: Warehouse) -> RetailModel:
     return RetailModel.from_cleaned(stored_cleaned(wh), wh.read("dim_customer_scd"), wh.read("dim_date"))
 
 
+def build_warehouse(spark: SparkSession, raw_dir: str, wh: Warehouse, file_format: str = "parquet") -> DataFrame:
+    """Transform the feeds, load every calendar day and refresh the mart; returns the stored fact."""
+    run_transform(spark, raw_dir, wh, file_format=file_format)
+    model = warehouse_model(wh)
+    if model.calendar_bounds:
+        loading.backfill_fact(model, wh, *model.calendar_bounds)
+    loading.refresh_sales_monthly(wh, wh.read("dim_date"))
+    return wh.read_or_empty("fct_sales")
+
+
 def has_new_data(wh: Warehouse, ds: dt.date) -> bool:
     """Whether a completed cleaned order exists on ``ds`` (what is loaded is not looked at)."""
     orders = wh.read("clean/orders")

@@ -15,12 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.operators.joins import join_point_in_time, quarters_of
 from shopwright.operators.validation import union_all
 from shopwright.plans import reports
 from shopwright.plans.fact import FACT_COLUMNS, FACT_SCHEMA
 from shopwright.plans.mart import SALES_MONTHLY_SCHEMA, sales_monthly
 from shopwright.plans.model import RetailModel
-from shopwright.sources.warehouse import AUDIT_SCHEMA, Warehouse
+from shopwright.session import shared_dir
+from shopwright.sources.warehouse import AUDIT_SCHEMA, Warehouse, utc_now
 
 FACT_TABLE = "fct_sales"
 
@@ -38,7 +40,7 @@ def load_days(model: RetailModel, wh: Warehouse, days: list[dt.date], load: str
     days = sorted(set(days))
     if not days:
         return wh.spark.createDataFrame([], AUDIT_SCHEMA)
-    lines = model.fact_lines((days[0], days[-1])).select(*FACT_COLUMNS)
+    lines = model.fact_lines((days[0], days[-1]), few=len(days) == 1).select(*FACT_COLUMNS)
     counts = wh.replace_days(lines, FACT_TABLE, "order_date", days)
     return wh.append_audit(FACT_TABLE, counts, load=load)
 
@@ -92,10 +94,49 @@ def resume_backfill(
 
 def reload_touched_days(model: RetailModel, wh: Warehouse, cutoff: dt.datetime) -> DataFrame:
     """Reload only the order days whose lines changed through rows landed at or after ``cutoff``."""
-    touched = reports.days_to_reload(model.wide_fact, cutoff).select("order_date").collect()
+    late = reports.days_to_reload(model.rows("order_items"), model.rows("orders"), model.returns_of_any_line, cutoff)
+    touched = late.select("order_date").collect()
     return load_days(model, wh, [r[0] for r in touched])
 
 
+def log_changes(wh: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Store the rows a reload added to or removed from the fact, log their number per day, and return them."""
+    wh.write(reports.fact_changes(before, after), "fact_changes")
+    changes = wh.read("fact_changes")
+    counts = changes.groupBy("order_date").agg(
+        *[F.count_if(F.col("change") == c).alias(f"rows_{c}") for c in ("added", "removed")]
+    )
+    wh.append(counts.withColumn("logged_at", F.lit(utc_now())), "fact_change_log")
+    return changes
+
+
+def refresh_customer_versions(wh: Warehouse, dim_customer: DataFrame) -> DataFrame:
+    """Give every stored sales line the key and segment of its customer's version in a rebuilt dimension.
+
+    Only days with a changed line are written again. Returns per order day the
+    number of lines and how many got another key or another segment. A run that
+    was cut off can be repeated.
+    """
+    stored = wh.read(FACT_TABLE)
+    versions = dim_customer.select(
+        "customer_id", "valid_from", "valid_to", "customer_sk", F.col("segment").alias("segment_at_order")
+    )
+    old = {"customer_sk": "_old_sk", "segment_at_order": "_old_segment"}
+    shared_dir(wh.spark)
+    # The days are written over the files that this reads, so the new lines are stored aside first.
+    lines = join_point_in_time(
+        stored.withColumnsRenamed(old), versions, "customer_id", "order_date", quarters_of(stored, "order_date"), take=list(old)
+    ).checkpoint(eager=True)
+    counts = lines.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(~F.col("customer_sk").eqNullSafe(F.col("_old_sk"))).alias("rekeyed_rows"),
+        F.count_if(~F.col("segment_at_order").eqNullSafe(F.col("_old_segment"))).alias("resegmented_rows"),
+    )
+    changed = counts.where("rekeyed_rows > 0 or resegmented_rows > 0").select("order_date").collect()
+    wh.replace_days(lines.select(*FACT_COLUMNS), FACT_TABLE, "order_date", [r[0] for r in changed])
+    return counts
+
+
 def refresh_sales_monthly(wh: Warehouse, dim_date: DataFrame) -> DataFrame:
     """Rebuild the monthly mart from the stored fact; an absent fact gives an empty mart."""
     if wh.exists(FACT_TABLE):

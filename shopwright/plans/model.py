@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwright.operators.joins import quarters_of
 from shopwright.operators.validation import Cleaned, union_all
 from shopwright.plans import cleaning, fact, modelling
 from shopwright.sources.feeds import read_feeds
@@ -127,22 +128,28 @@ class RetailModel:
     def calendar_bounds(self) -> tuple[dt.date, dt.date] | None:
         return modelling.order_date_bounds(self.rows("orders"))
 
+    @cached_property
+    def order_quarters(self) -> list[dt.date]:
+        """Calendar quarters with cleaned orders."""
+        return quarters_of(self.rows("orders"), "order_date")
+
     @cached_property
     def dim_date(self) -> DataFrame:
         lo, hi = self.calendar_bounds or (None, None)
         return modelling.calendar(lo, hi, self.spark)
 
     # Fact ----------------------------------------------------------------
-    def fact_lines(self, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-        """Wide fact lines of completed orders, optionally for an inclusive day range."""
+    def fact_lines(self, days: tuple[dt.date, dt.date] | None = None, few: bool = False) -> DataFrame:
+        """Wide fact lines of completed orders, optionally for an inclusive day range (``few`` if it is short)."""
         return fact.fact_lines(
             self.rows("order_items"),
             self.rows("orders"),
             self.rows("products"),
             self.returns_of_any_line,
             self.dim_customer,
-            self.calendar_bounds,
+            self.order_quarters,
             days,
+            few,
         )
 
     @cached_property
@@ -154,7 +161,7 @@ class RetailModel:
         return fact.fct_sales(self.wide_fact)
 
     def fact_for_day(self, ds: dt.date) -> DataFrame:
-        return fact.fct_sales(self.fact_lines((ds, ds)))
+        return fact.fct_sales(self.fact_lines((ds, ds), few=True))
 
 
 def _bounds_of(dim_date: DataFrame) -> tuple[dt.date, dt.date] | None:

@@ -142,7 +142,7 @@ def product_key_collisions(products: DataFrame, items: DataFrame) -> DataFrame:
 
 def returns_summary(returns: DataFrame) -> DataFrame:
     """Per returned order line: count, uncapped total, first and last return day."""
-    return returns_per_line(returns).drop("_last_received_at")
+    return returns_per_line(returns)
 
 
 def has_new_data(dim_date: DataFrame, orders: DataFrame) -> DataFrame:
@@ -424,23 +424,27 @@ def new_vs_returning_customers(fct: DataFrame) -> DataFrame:
     )
 
 
-def days_to_reload(wide_fact: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Order days before the cutoff's date whose lines changed through rows landed at or after it.
+def days_to_reload(items: DataFrame, orders: DataFrame, returns: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Order days before the cutoff's date whose sales changed through rows landed at or after it.
 
-    A line is touched when its order, the line itself or any of its returns
-    landed at or after ``cutoff`` (an aware UTC datetime).
+    A line of a completed order is touched when its order, the line itself or
+    any of its returns landed at or after ``cutoff`` (an aware UTC datetime).
+    The search starts from the late rows and joins them to their orders and
+    lines, so its cost follows what arrived late.
     """
-    t = F.lit(cutoff).cast("timestamp")
-    touched = (
-        (F.col("_order_received_at") >= t)
-        | (F.col("_item_received_at") >= t)
-        | (F.coalesce(F.col("_returns_received_at") >= t, F.lit(False)))
-    )
-    return (
-        wide_fact.filter((F.col("order_date") < F.lit(cutoff.date())) & touched)
-        .groupBy("order_date")
-        .agg(F.count_distinct("order_item_id").alias("touched_lines"))
+    late = F.col("received_at") >= F.lit(cutoff).cast("timestamp")
+    sold = orders.where((F.col("status") == "completed") & (F.col("order_date") < F.lit(cutoff.date())))
+    lines = items.select("order_item_id", "order_id")
+    returned = returns.where(late).select("order_item_id").distinct()
+    late_lines = (
+        items.where(late)
+        .select("order_item_id", "order_id")
+        .unionByName(lines.join(returned, "order_item_id", "left_semi"))
+        .join(sold.select("order_id", "order_date"), "order_id")
     )
+    of_late_orders = lines.join(sold.where(late).select("order_id", "order_date"), "order_id")
+    touched = late_lines.unionByName(of_late_orders)
+    return touched.groupBy("order_date").agg(F.count_distinct("order_item_id").alias("touched_lines"))
 
 
 def audit_latest_per_day(audit: DataFrame) -> DataFrame:
@@ -519,3 +523,56 @@ def bought_together(fct: DataFrame, n: int = 5) -> DataFrame:
         .crossJoin(F.broadcast(orders))  # one row
         .select("product_id", F.col("rank").cast("int"), "companion_id", "orders_together", lift.cast("double").alias("lift"))
     )
+
+
+def order_line_outcomes(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """What became of every delivered order line, and how many sales lines it gives.
+
+    ``items`` and ``orders`` are the feeds tagged with their rejection reasons,
+    ``products`` the cleaned catalogue. A line is rejected for its own reason, or
+    its order is unknown, invalid or not completed, or it is sold. Orders and
+    products are counted per id before the joins; repeats multiply sales lines.
+    """
+    valid = F.col("reason").isNull()
+    per_order = (
+        orders.where(valid | (F.col("reason") != "missing_key"))
+        .groupBy("order_id")
+        .agg(F.count_if(valid).alias("_valid"), F.count_if(valid & (F.col("status") == "completed")).alias("_completed"))
+    )
+    copies = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_copies"))
+    outcome = F.coalesce(
+        "reason",
+        F.when(F.col("_valid").isNull(), "unknown_order")
+        .when(F.col("_valid") == 0, "invalid_order")
+        .when(F.col("_completed") == 0, "not_completed")
+        .otherwise("sold"),
+    )
+    return (
+        items.select("line_no", "order_item_id", "order_id", "product_id", "reason")
+        .join(per_order, "order_id", "left")
+        .join(copies, "product_id", "left")
+        .withColumn("outcome", outcome)
+        .select(
+            "line_no",
+            "order_item_id",
+            "outcome",
+            F.when(F.col("outcome") == "sold", F.col("_completed") * F.col("_copies"))
+            .otherwise(0)
+            .cast("long")
+            .alias("fact_rows"),
+        )
+    )
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that only one of two states of the fact holds, copies counted: ``change`` is added or removed.
+
+    Both states are compared in one aggregation over whole rows.
+    """
+    signed = before.withColumn("_copies", F.lit(-1)).unionByName(after.withColumn("_copies", F.lit(1)))
+    differing = signed.groupBy(*before.columns).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0")
+    return differing.select(
+        F.when(F.col("_copies") > 0, "added").otherwise("removed").alias("change"),
+        *before.columns,
+        F.explode(F.sequence(F.lit(1), F.abs("_copies"))).alias("_copy"),
+    ).drop("_copy")

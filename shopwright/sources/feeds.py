@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -51,9 +52,23 @@ FEEDS: dict[str, Feed] = {
 FEED_NAMES = tuple(FEEDS)
 
 
-def feed_path(raw_dir: str, name: str) -> str:
-    """Location of a landed feed table: ``<raw_dir>/<name>_raw.parquet``."""
-    return f"{raw_dir.rstrip('/')}/{name}_raw.parquet"
+def feed_path(raw_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Location of a feed: the landed table ``<name>_raw.parquet``, or ``<name>.csv`` (a file or a folder of files)."""
+    return f"{raw_dir.rstrip('/')}/{name}" + {"parquet": "_raw.parquet", "csv": ".csv"}[file_format]
+
+
+def missing_feeds(spark: SparkSession, raw_dir: str, file_format: str = "parquet") -> list[str]:
+    """Paths of the feeds that ``raw_dir`` lacks."""
+    missing = []
+    for name in FEED_NAMES:
+        path = feed_path(raw_dir, name, file_format)
+        try:
+            spark.read.format("binaryFile").load(path)  # looks the path up without reading it
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing.append(path)
+    return missing
 
 
 def as_text_feed(df: DataFrame, feed: Feed) -> DataFrame:
@@ -69,8 +84,10 @@ def as_text_feed(df: DataFrame, feed: Feed) -> DataFrame:
     return df.select(*cols, *extras)
 
 
-def read_feed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read one landed feed table as text columns plus ``line_no`` and ``received_at``."""
+def read_feed(spark: SparkSession, raw_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read one feed as text columns plus ``line_no`` and ``received_at``."""
+    if file_format == "csv":
+        return scan_csv(spark, feed_path(raw_dir, name, file_format), FEEDS[name], multi_line=True)
     return as_text_feed(spark.read.parquet(feed_path(raw_dir, name)), FEEDS[name])
 
 
@@ -82,7 +99,8 @@ def read_feeds(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 def scan_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV feed as text and number its rows in file order.
 
-    Quotes are doubled inside quoted fields. ``multi_line`` allows quoted line
+    Quotes are doubled inside quoted fields; an empty field, quoted or not, is
+    null, and all other text is kept as it stands. ``multi_line`` allows quoted line
     breaks but stops Spark from splitting a file. ``line_no`` follows file
     path, then split offset, then position inside the split, and is dense
     from 0; ``received_at`` (when the feed has one) is the file's modification
@@ -108,4 +126,5 @@ def scan_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = Fals
     out = numbered.withColumn("line_no", F.col("_row") - 1)
     if feed.timed:
         out = out.withColumn("received_at", F.col("_mtime"))
-    return as_text_feed(out.drop("_file", "_block", "_mtime", "_pos", "_row"), feed)
+    out = as_text_feed(out.drop("_file", "_block", "_mtime", "_pos", "_row"), feed)
+    return out.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in feed.columns})

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -110,7 +109,8 @@ class Warehouse:
                 r[0] for r in self.read(name).where(in_range).select(date_col).distinct().collect()
             }
         seen = Observation(f"days_written_{uuid.uuid4().hex}")
-        staged = df.where(F.col(date_col).isin(days)).observe(seen, F.collect_set(date_col).alias("days"))
+        gapless = (days[-1] - days[0]).days + 1 == len(days)
+        staged = df.where(in_range if gapless else F.col(date_col).isin(days)).observe(seen, F.collect_set(date_col).alias("days"))
         (
             staged.hint("rebalance", date_col)
             .write.mode("overwrite")

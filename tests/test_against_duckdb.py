@@ -35,9 +35,9 @@ CASES = [
     ("has_new_data", e.has_new_data, q.HAS_NEW_DATA_SQL, 0),
     ("sales_monthly", e.sales_monthly, q.SALES_MONTHLY_SQL, 0),
     ("quality_gate", e.quality_gate, q.QUALITY_GATE_SQL, 0),
-    ("kpi_monthly_revenue", e.kpi_monthly_revenue, q.MONTHLY_REVENUE_KPI_SQL, Decimal("0.1")),
-    ("kpi_return_rate", e.kpi_return_rate, q.RETURN_RATE_KPI_SQL, Decimal("0.01")),
-    ("kpi_average_basket", e.kpi_average_basket, q.AVERAGE_BASKET_KPI_SQL, Decimal("0.01")),
+    ("kpi_monthly_revenue", e.kpi_monthly_revenue, q.MONTHLY_REVENUE_KPI_SQL, 0),
+    ("kpi_return_rate", e.kpi_return_rate, q.RETURN_RATE_KPI_SQL, 0),
+    ("kpi_average_basket", e.kpi_average_basket, q.AVERAGE_BASKET_KPI_SQL, 0),
     ("daily_sales", e.daily_sales, q.DAILY_SALES_SQL, 0),
     ("customer_order_summary", e.customer_order_summary, q.CUSTOMER_ORDER_SUMMARY_SQL, 0),
     ("country_revenue", e.country_revenue, q.COUNTRY_REVENUE_SQL, 0),
@@ -49,7 +49,7 @@ CASES = [
     ("basket_size_distribution", e.basket_size_distribution, q.BASKET_SIZE_DISTRIBUTION_SQL, 0),
     ("current_segment_counts", e.current_segment_counts, q.CURRENT_SEGMENT_COUNTS_SQL, 0),
     ("segment_transitions", e.segment_transitions, q.SEGMENT_TRANSITIONS_SQL, 0),
-    ("channel_revenue", e.channel_revenue, q.CHANNEL_REVENUE_SQL, Decimal("0.01")),
+    ("channel_revenue", e.channel_revenue, q.CHANNEL_REVENUE_SQL, 0),
     ("category_monthly_revenue", e.category_monthly_revenue, q.CATEGORY_MONTHLY_REVENUE_SQL, 0),
     ("segment_revenue_monthly", e.segment_revenue_monthly, q.SEGMENT_REVENUE_MONTHLY_SQL, 0),
     ("cohort_revenue", e.cohort_revenue, q.COHORT_REVENUE_SQL, 0),
@@ -58,7 +58,7 @@ CASES = [
     ("top_products_per_category", e.top_products_per_category, q.TOP_PRODUCTS_PER_CATEGORY_SQL, 0),
     ("return_lag_by_category", e.return_lag_by_category, q.RETURN_LAG_BY_CATEGORY_SQL, 0),
     ("over_returned_lines", e.over_returned_lines, q.OVER_RETURNED_LINES_SQL, 0),
-    ("most_returned_category", e.most_returned_category, q.MOST_RETURNED_CATEGORY_SQL, Decimal("0.01")),
+    ("most_returned_category", e.most_returned_category, q.MOST_RETURNED_CATEGORY_SQL, 0),
     ("gate_violations", e.gate_violations, q.GATE_VIOLATIONS_SQL, 0),
     ("customer_version_at_order", e.customer_version_at_order, q.CUSTOMER_VERSION_AT_ORDER_SQL, 0),
     ("heavy_hitter_products", e.heavy_hitter_products, q.HEAVY_HITTER_PRODUCTS_SQL, 0),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -28,6 +29,6 @@ def test_no_python_and_no_pairing(spark, data_dir, fn):
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
-    df = e.late_arrivals(spark, os.path.join(data_dir, "sf0.001"))
-    plan = _plan(df)
-    assert "ReadSchema: struct<order_id:string,customer_id:string,order_date:string,status:string,line_no:bigint,received_at:timestamp>" in plan or "channel" not in plan.split("ReadSchema")[1].split("\n")[0]
+    plan = _plan(e.late_arrivals(spark, os.path.join(data_dir, "sf0.001")))
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert [{c.split(":")[0] for c in columns.split(",")} for columns in read] == [{"order_id", "order_date", "received_at"}]

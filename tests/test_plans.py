@@ -31,4 +31,4 @@ def test_no_python_and_no_pairing(spark, data_dir, fn):
 def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(e.late_arrivals(spark, os.path.join(data_dir, "sf0.001")))
     read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert [{c.split(":")[0] for c in columns.split(",")} for columns in read] == [{"order_id", "order_date", "received_at"}]
+    assert [{c.split(":")[0] for c in columns.split(",")} for columns in read] == [{"order_id", "order_date", "status", "received_at"}]

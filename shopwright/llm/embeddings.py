@@ -1,8 +1,8 @@
 """Near-duplicate embeddings found with an inverted file and product quantisation.
 
 Coarse centroids split the vectors into lists. Every vector is at home in its
-nearest list and visits the lists whose centroids are almost as near, so two
-close vectors meet even if a border runs between them. Within a list, members
+nearest list and visits every list whose border is near enough for a close
+vector to lie behind it, so two close vectors always meet. Within a list, members
 are held as short codes of their residuals, one code per subspace. Distances
 of a query to all members are sums of table look-ups; since the error of each
 code is known, the look-up drops only members that cannot be close enough.
@@ -30,9 +30,6 @@ CODES = 64
 SAMPLE = 20_000
 LIST_SIZE = 2_000
 MAX_LISTS = 1_024
-# A vector visits the lists at most this much farther away than its own. Of two close vectors at least one
-# visits the other's list as long as the border shifts by less than twice the margin between them.
-MARGIN = 0.1
 # Members, and queries, of a list compared in one task.
 BLOCK = 4_096
 ROUNDS = 8
@@ -117,23 +114,29 @@ def close_pairs(
     return tuple(np.concatenate(f) for f in zip(*found, strict=True)) if found else (np.empty(0, int),) * 2
 
 
-def _visits(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Home list of each vector, and which lists it is sent to (its own included)."""
-    distances = np.sqrt(_distances(x, centroids))
+def _visits(x: np.ndarray, centroids: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Home list of each vector, and which lists it is sent to (its own included).
+
+    The border of two lists is the plane midway between their centroids. Two
+    vectors on either side of it whose cosine is at least ``cosine`` cannot both
+    be farther from it than half their distance, so at least one visits the other.
+    """
+    distances = _distances(x, centroids)
     home = distances.argmin(1)
-    sent = distances <= distances.min(1, keepdims=True) + MARGIN
-    sent[np.arange(len(x)), home] = True
-    return home, sent
+    apart = np.sqrt(_distances(centroids, centroids))[home]
+    # The distance to the border is the difference of the squared distances over twice the centroids' distance.
+    reach = np.sqrt(2 - 2 * cosine) + 1e-6
+    return home, distances - distances.min(1, keepdims=True) <= reach * apart + 1e-12
 
 
-def _send(distinct: DataFrame, model: Quantiser) -> DataFrame:
+def _send(distinct: DataFrame, model: Quantiser, cosine: float) -> DataFrame:
     """Add each vector's ``home`` list and the lists it is sent to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = unit_rows(batch.column(batch.schema.get_field_index("embedding")).to_pylist(), model.width)
-                home, sent = _visits(x, model.centroids)
+                home, sent = _visits(x, model.centroids, cosine)
                 lists = [np.flatnonzero(s).tolist() for s in sent]
                 columns = [*batch.columns, pa.array(home, pa.int32()), pa.array(lists, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "home", "lists"])
@@ -166,7 +169,7 @@ def _links(sent: DataFrame, model: Quantiser, cosine: float) -> DataFrame:
         home = asking["home"].to_numpy()[q]
         guest = home != here
         # Two vectors that visit each other's list are counted in the one with the smaller number.
-        again = guest & (home < here) & _visits(y, model.centroids)[1][m, home]
+        again = guest & (home < here) & _visits(y, model.centroids, cosine)[1][m, home]
         same = asking["node"].to_numpy()[q] == held["node"].to_numpy()[m]
         q, m, guest = (v[~again & ~same] for v in (q, m, guest))
         links = np.zeros(len(nodes), np.int64)
@@ -204,7 +207,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         .withColumn("size", F.size("embedding"))
     )
     model = fit(distinct)
-    found = store(_links(_send(distinct, model), model, cosine))
+    found = store(_links(_send(distinct, model, cosine), model, cosine))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     named = distinct.join(links, "node", "left").join(components, "node", "left")

@@ -33,14 +33,21 @@ def test_links_match_brute_force(spark, monkeypatch, list_size, block):
     for _ in range(20):
         least = np.minimum(least, np.where(linked, least, 600).min(1))
     links = np.array([rows[i].n_links for i in range(600)])
-    assert (links <= linked.sum(1)).all()
-    assert links.sum() >= 0.98 * linked.sum()
-    if list_size == 2000:  # a single list misses nothing
-        assert (links == linked.sum(1)).all()
-        assert [rows[i].component_id for i in range(600)] == least.tolist()
+    assert (links == linked.sum(1)).all()
+    assert [rows[i].component_id for i in range(600)] == least.tolist()
     assert all(r.kept == (r.vec_id == r.component_id) for r in rows.values())
 
 
+def test_dense_families_in_different_lists_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LIST_SIZE", 40)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = (1, 0.96), 0.28
+    x = np.repeat(centres, 60, axis=0) + np.random.default_rng(3).normal(size=(120, 16)) * 0.01
+    frame = spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(x)], SCHEMA)
+    found = embeddings.near_duplicates(frame).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(119, 0)}
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     given = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0], [2.0, 2.0], [1.0, 1.0]]
     given += [[1e-30, 1e-30], [1.0, 1.0, 0.0]]

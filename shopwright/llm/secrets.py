@@ -51,7 +51,14 @@ BASE_RULES = (
 # Private key blocks, source-hosting tokens and signed web tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # Up to the end line, whatever stands between, unless another block begins first. Without an end line, all that
+    # looks like headers and key; line breaks may be written as a backslash and a letter.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?s:(?!-----BEGIN ).)*?-----END [A-Z ]*PRIVATE KEY-----"
+        r"|(?:[\s\\rn]*(?:Proc-Type|DEK-Info):[^\n\\\"']*){0,2}[A-Za-z0-9+/=\s\\]*)",
+        version=2,
+    ),
     Rule("git_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )

@@ -11,6 +11,7 @@ likely content than not is kept, in page order.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 from html.parser import HTMLParser
@@ -38,6 +39,11 @@ KINDS = (
 )
 KIND = {tag: i for i, tags in enumerate(KINDS) for tag in tags}
 SKIPPED = {"script", "style", "template", "noscript", "title", "iframe", "svg", "object", "canvas", "audio", "video"}
+# Elements without an end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Inline elements that, like all in KINDS, end an open svg, and the parts of an svg that may hold them.
+NOT_IN_SVG = {"b", "big", "br", "code", "em", "embed", "hr", "i", "img", "s", "small", "span", "strong", "sub", "sup", "tt", "u", "var"}
+HOLD_HTML = {"foreignobject", "desc", "title"}
 # A new element of these ends an open one of the same group, up to the nearest element that may hold another.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 HOLDERS = {"ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "select", "datalist", "body", "article", "div", "section"}
@@ -66,8 +72,10 @@ class _Reader(HTMLParser):
         self.marked = [False]
         self.open = [("html", 0)]
         self.run: list[str] = []
-        self.linked = self.skipping = 0
+        self.linked = 0
         self.in_link = False
+        self.inline: Counter[str] = Counter()  # open elements that are no nodes
+        self.skipped: list[str] = []  # the skipped element that is open, and the open ones inside it
 
     def add(self, features: list[float], text: str | None, marked: bool) -> int:
         parent = self.open[-1][1]
@@ -90,10 +98,36 @@ class _Reader(HTMLParser):
         del self.open[max(place, 1) :]
         self.in_link = False
 
+    def end_skipped(self, tag: str) -> None:
+        """End the skipped elements that cannot hold a new element ``tag``."""
+        if tag == "body" and self.inline["head"]:
+            self.handle_endtag("head")
+        if tag in KIND or tag in NOT_IN_SVG:
+            for place in range(len(self.skipped) - 1, -1, -1):
+                name = self.skipped[place]
+                if name == "svg":
+                    del self.skipped[place:]
+                if name in KIND or name in SKIPPED or name in HOLD_HTML:
+                    break
+        # A new item ends the item around it, and a new block the paragraph, and with them what was left open there.
+        around = self.open[-1][0]
+        if around in SIBLINGS.get(tag, ()) and not any(name in HOLDERS for name in self.skipped):
+            self.skipped.clear()
+        elif around == "p" and KIND.get(tag, KIND["form"]) != KIND["form"] and self.skipped in (["canvas"], ["audio"], ["video"]):
+            self.skipped.clear()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in SKIPPED:
-            self.skipping += 1
-        elif tag in KIND and not self.skipping:
+        if self.skipped:
+            if self.skipped[-1] in ("script", "style"):
+                return
+            self.end_skipped(tag)
+        if self.skipped or tag in SKIPPED:
+            if tag not in VOID:
+                self.skipped.append(tag)
+            return
+        if tag not in KIND and tag not in VOID:
+            self.inline[tag] += 1
+        if tag in KIND:
             if tag in ("html", "body"):
                 self.end_run()
                 return
@@ -115,15 +149,25 @@ class _Reader(HTMLParser):
             self.end_run()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in SKIPPED or tag in ("script", "style"):
+        drawn = "svg" in self.skipped and tag not in KIND and tag not in NOT_IN_SVG
+        if not drawn and (tag not in SKIPPED or tag in ("script", "style")):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in SKIPPED:
-            self.skipping = max(0, self.skipping - 1)
-        elif tag == "a":
+        if self.skipped:
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
+                return
+            around = self.inline[tag] > 0 or any(name == tag for name, _ in self.open[1:])
+            if self.skipped[-1] in ("script", "style") or not around:
+                return
+            self.skipped.clear()  # the element around the skipped one ends
+        if self.inline[tag]:
+            self.inline[tag] -= 1
+        if tag == "a":
             self.in_link = False
-        elif tag in KIND and not self.skipping:
+        elif tag in KIND:
             self.end_run()
             for place in range(len(self.open) - 1, 0, -1):
                 if self.open[place][0] == tag:
@@ -131,7 +175,7 @@ class _Reader(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
+        if not self.skipped:
             self.run.append(data)
             if self.in_link:
                 self.linked += len(data)

@@ -37,6 +37,27 @@ def test_main_text_of_a_page(model):
     assert html_text.main_texts(model, [plain]) == [TEXT]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<div><svg><path d='M0'>x<g></div>after", ["after"]),
+        ("<svg><path d='M0'/>x<article>shown<p>too</article>", ["shown", "too"]),
+        ("<svg><title>x</title><foreignObject><div>x</div></foreignObject>x</svg>shown", ["shown"]),
+        ("<p><a href='/'><svg><path></a>shown", ["shown"]),
+        ("<div><object><div>x</div>x</div><p>shown", ["shown"]),
+        ("<section><canvas>x</section><p>shown", ["shown"]),
+        ("<div><noscript><img src='x'>x</div><p>shown", ["shown"]),
+        ("<head><noscript>x<body><p>shown", ["shown"]),
+        ("<ul><li>a<video>x<li>b <video><ul><li>x</ul></video>c</ul>", ["a", "b c"]),
+        ("<article><p>a<canvas>x<p>b<p>c</article>", ["a", "b", "c"]),
+        ("<div><script/>'</div>' x</script>shown</div>", ["shown"]),
+        ("<div><svg><style/><path/></svg>shown<object><p>x</p></b></object> too</div>", ["shown too"]),
+    ],
+)
+def test_skipping_ends_with_the_element_around(page, texts):
+    assert [t for t in html_text.read_pages([page]).texts if t] == texts
+
+
 def test_unseen_layouts(model):
     pages = [page_layouts._Layout(seed).page() for seed in range(9000, 9200)]
     forest = html_text.read_pages(pages)

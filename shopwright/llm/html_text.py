@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -181,7 +181,7 @@ class _Reader(HTMLParser):
                 self.linked += len(data)
 
 
-@cache
+@lru_cache(maxsize=4096)
 def _names(value: str) -> tuple[int, int]:
     parts = {p.lower() for p in NAME_PART.findall(value)}
     return len(parts & FURNITURE_NAMES), len(parts & CONTENT_NAMES)
@@ -192,7 +192,7 @@ def _element(tag: str, attrs: list[tuple[str, str | None]]) -> list[float]:
     features[0] = features[1 + KIND[tag]] = 1.0
     named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
     if named:
-        furniture, content = _names(named[:200])
+        furniture, content = _names(named)
         features[1 + len(KINDS)], features[2 + len(KINDS)] = float(furniture > 0), float(content > 0)
     return features
 

@@ -58,6 +58,12 @@ def test_skipping_ends_with_the_element_around(page, texts):
     assert [t for t in html_text.read_pages([page]).texts if t] == texts
 
 
+def test_names_are_read_to_their_end():
+    long = html_text.read_pages([f"<div class='{'px-4 ' * 100}' id='comments'>a</div>"])
+    short = html_text.read_pages(["<div id='comments'>a</div>"])
+    assert (long.features == short.features).all()
+
+
 def test_unseen_layouts(model):
     pages = [page_layouts._Layout(seed).page() for seed in range(9000, 9200)]
     forest = html_text.read_pages(pages)

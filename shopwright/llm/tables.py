@@ -69,3 +69,31 @@ def add_columns(
                 )
 
     return chosen.mapInArrow(run, schema)
+
+
+def _rewrite(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """``df`` with every slice of rows changed by ``change``, which keeps the columns as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield change(part)
+
+    return df.mapInArrow(run, df.schema)
+
+
+def keep_rows(df: DataFrame, column: str, judge: Callable[[pa.Array], Sequence[bool]]) -> DataFrame:
+    """The rows of ``df`` that ``judge`` accepts by their value in ``column``; any other columns pass through."""
+    at = df.columns.index(column)
+    return _rewrite(df, lambda part: part.filter(pa.array(judge(part.column(at)), pa.bool_())))
+
+
+def replace_text(df: DataFrame, column: str, change: Callable[[str | None], str | None]) -> DataFrame:
+    """``df`` with every text in ``column`` replaced by what ``change`` makes of it."""
+    at = df.columns.index(column)
+
+    def rewrite(part: pa.RecordBatch) -> pa.RecordBatch:
+        made = pa.array([change(t) for t in part.column(at).to_pylist()], part.schema.field(at).type)
+        return pa.RecordBatch.from_arrays([*part.columns[:at], made, *part.columns[at + 1 :]], schema=part.schema)
+
+    return _rewrite(df, rewrite)

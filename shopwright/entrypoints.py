@@ -167,8 +167,8 @@ def fct_sales_full(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole fact, written partitioned by order day as a full backfill leaves it."""
     m = _model(spark, raw_dir)
     wh = new_warehouse(spark)
-    days = loading.day_span(*m.calendar_bounds) if m.calendar_bounds else []
-    loading.load_days(m, wh, days)
+    if m.calendar_bounds:
+        loading.load_span(m, wh, *m.calendar_bounds)
     return wh.read_or_empty("fct_sales")
 
 

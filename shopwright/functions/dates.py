@@ -23,9 +23,11 @@ _YEAR_LAST = r"(?s)^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:[ T].*)?$"
 
 
 def _as_date(text: Column) -> Column:
-    # Strict parsing rejects 31 February and month 13; there is no year zero. The parser itself would
-    # accept a signed year of five digits, so the year must end after four characters.
-    d = F.try_to_date(F.when(F.substring(text, 5, 1) == "-", text), "yyyy-M-d")
+    # Strict parsing rejects 31 February and month 13; there is no year zero. The parser itself would accept
+    # longer numbers, so the year must end after four characters, and month and day have two at most.
+    day = F.length(F.substring_index(text, "-", -1))
+    short = (F.substring(text, 5, 1) == "-") & (day <= 2) & (F.length(text) - day <= len("yyyy-mm-"))
+    d = F.try_to_date(F.when(short, text), "yyyy-M-d")
     return F.when(F.year(d) >= 1, d)
 
 

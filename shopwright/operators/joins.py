@@ -9,17 +9,15 @@ size is bounded by construction, such as a calendar or one row per bucket.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def quarters_of(df: DataFrame, date_col: str) -> list[dt.date]:
-    """First days of the calendar quarters in which ``df`` has rows (four a year at most)."""
-    rows = df.select(F.trunc(date_col, "QUARTER").alias("q")).distinct().where("q is not null").collect()
-    return sorted(r.q for r in rows)
+def quarters_of(df: DataFrame, date_col: str) -> DataFrame:
+    """One row with the list ``quarters``: first days of the calendar quarters in which ``df`` has rows."""
+    return df.agg(F.sort_array(F.collect_set(F.trunc(date_col, "QUARTER"))).alias("quarters"))
 
 
 def join_point_in_time(
@@ -27,7 +25,7 @@ def join_point_in_time(
     versions: DataFrame,
     key: str,
     at: str,
-    quarters: Sequence[dt.date],
+    quarters: DataFrame,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     take: Sequence[str | Column] = (),
@@ -44,15 +42,17 @@ def join_point_in_time(
     pairs each fact only with the versions of the same quarter. ``quarters`` are
     those that hold facts (:func:`quarters_of`), so a single far-off date adds one
     quarter and not all those before it; facts of other quarters find no version.
+    They are listed while the query runs, beside its other stages.
     """
     take_cols = [F.col(c) if isinstance(c, str) else c for c in take]
-    listed = F.array(*[F.lit(q) for q in quarters]).cast("array<date>")
     first, last = F.trunc(valid_from, "QUARTER"), F.col(valid_to)
-    right = versions.where(F.col(valid_from) <= last).select(
+    # ``quarters`` has one row.
+    listed = versions.where(F.col(valid_from) <= last).crossJoin(F.broadcast(quarters.toDF("_pit_quarters")))
+    right = listed.select(
         F.col(key).alias("_pit_key"),
         F.col(valid_from).alias("_pit_from"),
         last.alias("_pit_to"),
-        F.explode(F.filter(listed, lambda q: (q >= first) & (q <= last))).alias("_pit_quarter"),
+        F.explode(F.filter("_pit_quarters", lambda q: (q >= first) & (q <= last))).alias("_pit_quarter"),
         *take_cols,
     )
     left = facts.withColumn("_pit_at", F.trunc(at, "QUARTER"))

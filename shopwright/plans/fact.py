@@ -16,7 +16,6 @@ again.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +112,7 @@ def fact_lines(
     products: DataFrame,
     returns: DataFrame,
     dim_customer: DataFrame,
-    quarters: Sequence[dt.date],
+    quarters: DataFrame,
     days: tuple[dt.date, dt.date] | None = None,
     few: bool = False,
 ) -> DataFrame:
@@ -132,7 +131,12 @@ def fact_lines(
     completed = orders.filter(F.col("status") == "completed")
     if days is not None:
         completed = completed.filter(F.col("order_date").between(F.lit(days[0]), F.lit(days[1])))
-        quarters = [q for q in quarters if quarter_start(days[0]) <= q <= days[1]]
+        first = quarter_start(days[0])
+        if few:
+            span = F.sequence(F.lit(first), F.lit(days[1]), F.expr("interval 3 months"))
+            quarters = items.sparkSession.range(1).select(span)
+        else:
+            quarters = quarters.select(F.filter("quarters", lambda q: q.between(F.lit(first), F.lit(days[1]))))
     lines = items.join(completed.select("order_id", "customer_id", "order_date", "channel"), "order_id", "inner")
     if few:
         shared_dir(items.sparkSession)

@@ -40,7 +40,10 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField(
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The retail warehouse under ``root`` with the schemas of its fixed-layout tables."""
     return Warehouse(
-        spark, root, {**loading.WAREHOUSE_SCHEMAS, "rejects": REJECTS_SCHEMA, "curated_events": EVENTS_SCHEMA}
+        spark,
+        root,
+        {**loading.WAREHOUSE_SCHEMAS, "rejects": REJECTS_SCHEMA, "curated_events": EVENTS_SCHEMA},
+        loading.DATED_TABLES,
     )
 
 
@@ -153,9 +156,11 @@ def table_row_counts(wh: Warehouse) -> DataFrame:
     return _counts(wh, REPORTED)
 
 
-def gate_report(wh: Warehouse) -> DataFrame:
-    fct = wh.read("fct_sales") if wh.exists("fct_sales") else None
-    return quality.gate_report(fct, wh.read("dim_product"))
+def gate_report(wh: Warehouse, dim_product: DataFrame) -> DataFrame:
+    """The gate over the stored fact, from the violations and products kept for every day."""
+    loaded = wh.exists("fct_sales")
+    days, sold = (wh.days("fct_sales"), wh.day_counts("fct_sales")) if loaded else (None, None)
+    return quality.gate_report_by_day(days, sold, dim_product)
 
 
 def run_warehouse(wh: Warehouse, ds: dt.date) -> DataFrame:
@@ -168,7 +173,7 @@ def run_warehouse(wh: Warehouse, ds: dt.date) -> DataFrame:
         model = warehouse_model(wh)
         loading.load_fact_day(model, wh, ds)
         loading.refresh_sales_monthly(wh, wh.read("dim_date"))
-        quality.enforce(gate_report(wh))
+        quality.enforce(gate_report(wh, wh.read("dim_product")))
     counts = table_row_counts(wh)
     for name, n in counts.collect():
         print(f"{name}: {n}")

@@ -1,28 +1,31 @@
 """Loading the sales fact: one day, a range of days, a resumed range, touched days.
 
-Every load replaces whole order days of the ``fct_sales`` table (partitioned
-by ``order_date``) and appends one ``audit_runs`` row per day, including days
-that end up empty, so loading twice equals loading once. A range is built as
-one set-based plan, in batches of ``days_per_batch`` days (one batch by
-default); each batch is audited as soon as it is written, which is what a
-resumed backfill relies on.
+Every load replaces whole order days of the ``fct_sales`` table and appends one
+``audit_runs`` row per day, including days that end up empty, so loading twice
+equals loading once. A range is built as one set-based plan, in batches of
+``days_per_batch`` days (one batch by default); each batch is audited as soon as
+it is published, which is what a resumed backfill relies on. With every day the
+warehouse keeps the sums, violations and customer sketches that the monthly mart,
+the quality gate and the count of active customers are made of.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.dates import year_month
 from shopwright.operators.joins import join_point_in_time, quarters_of
 from shopwright.operators.validation import union_all
-from shopwright.plans import reports
+from shopwright.plans import quality, reports
 from shopwright.plans.fact import FACT_COLUMNS, FACT_SCHEMA
 from shopwright.plans.mart import SALES_MONTHLY_SCHEMA, sales_monthly
 from shopwright.plans.model import RetailModel
+from shopwright.plans.modelling import calendar
 from shopwright.session import shared_dir
-from shopwright.sources.warehouse import AUDIT_SCHEMA, Warehouse, utc_now
+from shopwright.sources.warehouse import AUDIT_SCHEMA, DatedTable, Warehouse, utc_now
 
 FACT_TABLE = "fct_sales"
 
@@ -45,6 +48,13 @@ def load_days(model: RetailModel, wh: Warehouse, days: list[dt.date], load: str
     return wh.append_audit(FACT_TABLE, counts, load=load)
 
 
+def load_span(model: RetailModel, wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
+    """Replace every day from ``start`` to ``end`` as :func:`load_days` does, however many there are."""
+    lines = model.fact_lines((start, end), few=start == end).select(*FACT_COLUMNS)
+    days = calendar(start, end, wh.spark).select("order_date")
+    return wh.append_audit(FACT_TABLE, wh.replace_days(lines, FACT_TABLE, "order_date", days))
+
+
 def load_fact_day(model: RetailModel, wh: Warehouse, ds: dt.date) -> DataFrame:
     """Idempotently replace day ``ds`` of the fact and log it; returns the day's rows after the load."""
     load_days(model, wh, [ds])
@@ -55,26 +65,21 @@ def backfill_fact(
     model: RetailModel, wh: Warehouse, start: dt.date, end: dt.date, days_per_batch: int | None = None
 ) -> DataFrame:
     """Load every day of ``[start, end]``, empty days included; returns the appended audit rows."""
-    days = day_span(start, end)
-    step = days_per_batch or len(days)
-    audits = [load_days(model, wh, days[i : i + step]) for i in range(0, len(days), step)]
+    audits = []
+    while start <= end:
+        last = end if days_per_batch is None else min(end, start + dt.timedelta(days=days_per_batch - 1))
+        audits.append(load_span(model, wh, start, last))
+        if last == end:
+            break
+        start = last + dt.timedelta(days=1)
     return union_all(audits) if audits else wh.spark.createDataFrame([], AUDIT_SCHEMA)
 
 
-def audited_days(wh: Warehouse, start: dt.date, end: dt.date) -> set[dt.date]:
-    """Days of the range with a successful fact load in the audit log."""
-    audit = wh.read_or_empty("audit_runs")
-    rows = (
-        audit.where(
-            (F.col("table_name") == FACT_TABLE)
-            & (F.col("status") == "success")
-            & F.col("run_ds").between(F.lit(start), F.lit(end))
-        )
-        .select("run_ds")
-        .distinct()
-        .collect()
-    )
-    return {r[0] for r in rows}
+def first_unaudited_day(wh: Warehouse, start: dt.date, end: dt.date) -> dt.date | None:
+    """The first day of the range without a successful fact load in the audit log."""
+    audit = wh.read_or_empty("audit_runs").where((F.col("table_name") == FACT_TABLE) & (F.col("status") == "success"))
+    days = calendar(start, end, wh.spark)
+    return days.join(audit, F.col("order_date") == F.col("run_ds"), "left_anti").agg(F.min("order_date")).first()[0]
 
 
 def resume_backfill(
@@ -82,14 +87,13 @@ def resume_backfill(
 ) -> DataFrame:
     """Finish a stopped backfill: reload from the first day without a success audit row to ``end``.
 
-    A day cut off in the middle of its write has no audit row yet, so it is
-    loaded again whole; days audited before the first gap are not touched.
+    A day cut off before its audit row is loaded again whole; days audited
+    before the first gap are not touched.
     """
-    done = audited_days(wh, start, end)
-    pending = [d for d in day_span(start, end) if d not in done]
-    if not pending:
+    first = first_unaudited_day(wh, start, end)
+    if first is None:
         return wh.spark.createDataFrame([], AUDIT_SCHEMA)
-    return backfill_fact(model, wh, pending[0], end, days_per_batch)
+    return backfill_fact(model, wh, first, end, days_per_batch)
 
 
 def reload_touched_days(model: RetailModel, wh: Warehouse, cutoff: dt.datetime) -> DataFrame:
@@ -138,13 +142,43 @@ def refresh_customer_versions(wh: Warehouse, dim_customer: DataFrame) -> DataFra
 
 
 def refresh_sales_monthly(wh: Warehouse, dim_date: DataFrame) -> DataFrame:
-    """Rebuild the monthly mart from the stored fact; an absent fact gives an empty mart."""
+    """Rebuild the monthly mart from the sums kept for every day; an absent fact gives an empty mart."""
     if wh.exists(FACT_TABLE):
-        mart = sales_monthly(wh.read(FACT_TABLE), dim_date)
+        mart = sales_monthly(wh.days(FACT_TABLE).where("rows > 0"), dim_date)
     else:
         mart = wh.spark.createDataFrame([], SALES_MONTHLY_SCHEMA)
     wh.write(mart, "sales_monthly")
     return wh.read("sales_monthly")
 
 
-WAREHOUSE_SCHEMAS = {"fct_sales": FACT_SCHEMA, "sales_monthly": SALES_MONTHLY_SCHEMA}
+def loaded_calendar(wh: Warehouse) -> DataFrame:
+    """Calendar from the first to the last day that the fact holds."""
+    lo, hi = wh.days(FACT_TABLE).where("rows > 0").agg(F.min("order_date"), F.max("order_date")).first()
+    return calendar(lo, hi, wh.spark)
+
+
+def active_customers_by_month(wh: Warehouse) -> DataFrame:
+    """Estimated distinct customers of every month with sales, from the sketches kept for every day.
+
+    The relative standard deviation is below 1 %; a customer active on many days counts once a month.
+    """
+    sketch = F.hll_union_agg("customers")
+    return (
+        wh.days(FACT_TABLE)
+        .where("rows > 0")
+        .groupBy(year_month("order_date").alias("year_month"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("active_customers_est"))
+    )
+
+
+def day_measures() -> dict[str, Column]:
+    """What the warehouse keeps about every day of the fact: sums for the mart, violations for the gate, its customers."""
+    return {
+        **{m: F.sum(m).alias(m) for m in ("net_after_returns", "margin", "quantity", "qty_returned")},
+        **quality.row_violations(),
+        "customers": F.hll_sketch_agg("customer_id", F.lit(14)),
+    }
+
+
+WAREHOUSE_SCHEMAS = {FACT_TABLE: FACT_SCHEMA, "sales_monthly": SALES_MONTHLY_SCHEMA}
+DATED_TABLES = {FACT_TABLE: DatedTable("order_date", day_measures, counted="product_id")}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
-from shopwright.functions.money import pct, round_money
+from shopwright.functions.money import pct, round_money, rounded_ratio
 
 SALES_MONTHLY_SCHEMA = StructType(
     [
@@ -22,8 +22,9 @@ SALES_MONTHLY_SCHEMA = StructType(
 def sales_monthly(fct: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Net revenue, margin, units sold and returned per calendar month with sales.
 
-    Fact rows are matched to the calendar on their day; rows of days outside
-    it are left out. Months without fact rows have no row.
+    ``fct`` holds fact rows, or their sums per day. They are matched to the
+    calendar on their day; rows of days outside it are left out. Months without
+    fact rows have no row.
     """
     # One row per calendar day: bounded by the span of order dates, so it is broadcast.
     days = F.broadcast(dim_date.select("order_date", "year_month"))
@@ -115,5 +116,5 @@ def kpi_average_basket(fct: DataFrame) -> DataFrame:
         "segment_at_order",
         "order_count",
         round_money("_revenue", 2).alias("net_revenue"),
-        round_money(F.try_divide(F.col("_revenue"), F.col("order_count")), 2).alias("avg_basket"),
+        rounded_ratio("_revenue", "order_count", 2).alias("avg_basket"),
     ).orderBy(F.desc_nulls_last("avg_basket"), "segment_at_order")

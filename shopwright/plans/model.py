@@ -129,8 +129,8 @@ class RetailModel:
         return modelling.order_date_bounds(self.rows("orders"))
 
     @cached_property
-    def order_quarters(self) -> list[dt.date]:
-        """Calendar quarters with cleaned orders."""
+    def order_quarters(self) -> DataFrame:
+        """Calendar quarters with cleaned orders, as a list in one row."""
         return quarters_of(self.rows("orders"), "order_date")
 
     @cached_property

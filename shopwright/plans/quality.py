@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.operators.validation import find_orphans
 
 CHECKS = (
     "fact_exists",
@@ -51,26 +52,57 @@ def check_non_negative(column: str) -> Column:
     return F.count_if(F.col(column) < 0)
 
 
+def row_violations() -> dict[str, Column]:
+    """Aggregates: violations of the checks that need only the fact row itself."""
+    return {
+        "customer_sk_not_null": check_not_null("customer_sk"),
+        "net_after_returns_non_negative": check_non_negative("net_after_returns"),
+    }
+
+
 def gate_report(fct: DataFrame | None, dim_product: DataFrame) -> DataFrame:
     """``(position, check, violations, passed)`` for the five checks; ``fct`` None means absent.
 
     All row checks are counted in one aggregation over the fact.
     """
-    spark = dim_product.sparkSession
     if fct is None:
-        counts = spark.range(1).select(
-            F.lit(1).cast("long").alias("fact_exists"),
-            F.lit(1).cast("long").alias("fact_not_empty"),
-            *[F.lit(0).cast("long").alias(c) for c in CHECKS[2:]],
-        )
+        counts = _absent(dim_product)
     else:
         counts = _with_product_flag(fct, dim_product).agg(
             F.lit(0).cast("long").alias("fact_exists"),
             check_not_empty().alias("fact_not_empty"),
-            check_not_null("customer_sk").alias("customer_sk_not_null"),
             check_foreign_key("_known_product").alias("product_fk"),
-            check_non_negative("net_after_returns").alias("net_after_returns_non_negative"),
+            *[violations.alias(check) for check, violations in row_violations().items()],
         )
+    return _report(counts)
+
+
+def gate_report_by_day(days: DataFrame | None, sold: DataFrame | None, dim_product: DataFrame) -> DataFrame:
+    """The report of :func:`gate_report` from what is kept for every day, without reading the fact.
+
+    ``days`` has the number of ``rows`` and of violations per day, ``sold`` the
+    number of ``rows`` per day and ``product_id``; None means that the fact is
+    absent. A changed catalogue is checked against the products sold.
+    """
+    if days is None or sold is None:
+        return _report(_absent(dim_product))
+    counts = days.agg(
+        F.lit(0).cast("long").alias("fact_exists"),
+        F.when(F.coalesce(F.sum("rows"), F.lit(0)) == 0, 1).otherwise(0).alias("fact_not_empty"),
+        *[F.coalesce(F.sum(check), F.lit(0)).alias(check) for check in row_violations()],
+    )
+    lost = find_orphans(sold.groupBy("product_id").agg(F.sum("rows").alias("rows")), dim_product, "product_id")
+    # Both sides have one row.
+    return _report(counts.crossJoin(lost.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("product_fk"))))
+
+
+def _absent(dim_product: DataFrame) -> DataFrame:
+    return dim_product.sparkSession.range(1).select(*[F.lit(int(c in CHECKS[:2])).cast("long").alias(c) for c in CHECKS])
+
+
+def _report(counts: DataFrame) -> DataFrame:
+    """One row per check from one row of counts."""
+    counts = counts.select(*[F.col(c).cast("long").alias(c) for c in CHECKS])
     stacked = ", ".join(f"{i + 1}, '{c}', {c}" for i, c in enumerate(CHECKS))
     return counts.selectExpr(f"stack({len(CHECKS)}, {stacked}) as (position, `check`, violations)").select(
         F.col("position").cast("int"),

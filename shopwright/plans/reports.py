@@ -249,7 +249,7 @@ def channel_revenue(fct: DataFrame) -> DataFrame:
     per = fct.groupBy("channel").agg(
         F.count_distinct("order_id").alias("order_count"), _money("net_after_returns").alias("net_revenue")
     )
-    return per.withColumn("avg_basket", round_money(F.try_divide(F.col("net_revenue"), F.col("order_count")), 2))
+    return per.withColumn("avg_basket", rounded_ratio("net_revenue", "order_count", 2))
 
 
 def country_revenue(wide_fact: DataFrame) -> DataFrame:

@@ -1,18 +1,26 @@
 """The warehouse: named Parquet tables under one root folder.
 
-Tables are replaced whole, except the partitioned sales fact, whose order days
-are replaced one set at a time, and the append-only audit log. The root is a
-shared folder (any Hadoop file system URI); nothing here deletes a path.
+Tables are replaced whole, except dated tables, such as the sales fact, and the
+append-only audit log. The root is a shared folder (any Hadoop file system URI);
+nothing here deletes a path.
+
+Whole days of a dated table are replaced. A load writes its days to a folder of
+its own, which nobody reads yet, and then publishes all of them at once by adding
+one small file to the table's day log. The log says which load holds each day,
+and keeps sums, counts and sketches of the day, so that reports by day or month
+and checks need not read the rows again. A load that stops before it publishes
+leaves every day as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -32,13 +40,36 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-class Warehouse:
-    """Parquet tables under ``root``; ``schemas`` pins the schema of tables read back."""
+@dataclass(frozen=True)
+class DatedTable:
+    """A table whose days are replaced whole.
+
+    ``measures`` gives the aggregates kept for every day beside its number of ``rows``.
+    ``counted`` is a column whose values are counted per day, in a table of its own.
+    """
+
+    date: str
+    measures: Callable[[], Mapping[str, Column]] = dict
+    counted: str | None = None
+
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
+class Warehouse:
+    """Parquet tables under ``root``.
+
+    ``schemas`` pins the schema of tables read back; dated tables (``dated``) need one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, StructType] | None = None,
+        dated: dict[str, DatedTable] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = {"audit_runs": AUDIT_SCHEMA, **(schemas or {})}
+        self.dated = dated or {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -51,6 +82,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table's folder exists (listing it, not reading rows)."""
+        name = f"{name}_days" if name in self.dated else name
         try:
             self._reader(name).parquet(self.path(name))
             return True
@@ -58,7 +90,9 @@ class Warehouse:
             return False
 
     def read(self, name: str) -> DataFrame:
-        """The table, with its declared column order when its schema is pinned."""
+        """The table, with its declared column order when its schema is pinned; of a dated one, the published days."""
+        if name in self.dated:
+            return self._read_days(name)
         df = self._reader(name).parquet(self.path(name))
         if name in self.schemas:
             df = df.select(*self.schemas[name].fieldNames())
@@ -77,6 +111,10 @@ class Warehouse:
     def create_if_missing(self, name: str, schema: StructType | None = None) -> None:
         """Create an empty table unless one exists; existing rows are kept."""
         schema = schema or self.schemas[name]
+        if name in self.dated:
+            if not self.exists(name):
+                self.replace_days(self.spark.createDataFrame([], schema), name, self.dated[name].date, [])
+            return
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str) -> None:
@@ -84,64 +122,98 @@ class Warehouse:
 
     def row_count(self, name: str) -> int | None:
         """Row count, or None when the table does not exist."""
+        if name in self.dated and self.exists(name):
+            return self.days(name).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
         return self.read(name).count() if self.exists(name) else None
 
-    def replace_days(self, df: DataFrame, name: str, date_col: str, days: Iterable[dt.date]) -> dict[dt.date, int]:
-        """Make the table hold exactly ``df``'s rows for every day in ``days``.
-
-        Days present in ``df`` are replaced through a dynamic partition
-        overwrite (other days are untouched); days of ``days`` that held rows
-        but get none now are overwritten with an empty partition. The days
-        written are observed during the write itself, so ``df`` is computed
-        once and never cached; rows per day are then counted from the written
-        files' metadata. The rows are rebalanced on the day before writing:
-        adaptive execution splits a very large day over several tasks and
-        packs small days together, so each day gets few, reasonably sized
-        files. Returns the rows per day, zero for emptied or empty days.
+    def days(self, name: str) -> DataFrame:
+        """The day log of a dated table: per day its ``load``, number of ``rows`` and measures, as last published."""
+        date = self.dated[name].date
+        log = self.spark.read.parquet(self.path(f"{name}_days")).drop("published_in")
+        latest = F.max_by(F.struct(*log.columns), F.struct("published_at", "load")).alias("day")
+        return log.groupBy(date).agg(latest).select("day.*")
+
+    def day_counts(self, name: str) -> DataFrame:
+        """How many rows every value of the counted column has on each published day of a dated table."""
+        table = self.dated[name]
+        counts = self.spark.read.parquet(self.path(f"{name}_by_{table.counted}"))
+        # One row per day.
+        return counts.join(F.broadcast(self.days(name).select(table.date, "load")), [table.date, "load"], "left_semi").drop("load")
+
+    def _read_days(self, name: str) -> DataFrame:
+        """The rows of the published days, read from the folders that hold them."""
+        date, schema, root = self.dated[name].date, self.schemas[name], self.path(name)
+        held = self.days(name).where("rows > 0").select("load", F.col(date).cast("string")).collect()
+        if not held:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{root}/load={load}/{date}={day}" for load, day in sorted(map(tuple, held))]
+        return self._reader(name).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
+
+    def _day_entries(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self.dated[name]
+        measures = [column.alias(m) for m, column in table.measures().items()]
+        return rows.groupBy(table.date).agg(F.count(F.lit(1)).alias("rows"), *measures)
+
+    def _publish(self, entries: DataFrame, name: str, load: str) -> None:
+        """Add the days of a load to the day log, in one file: readers see all of them or none."""
+        entries = entries.withColumns({"load": F.lit(load), "published_at": F.lit(utc_now())})
+        entries.coalesce(1).write.parquet(f"{self.path(f'{name}_days')}/published_in={load}")
+
+    def stage_days(self, df: DataFrame, name: str, days: DataFrame) -> str:
+        """Write the rows of ``df`` on ``days`` (one column) where no reader looks yet; returns the name of the load.
+
+        The rows are rebalanced on the day before writing: adaptive execution
+        splits a very large day over several tasks and packs small days
+        together, so each day gets few, reasonably sized files.
         """
-        days = sorted(set(days))
-        if not days:
-            return {}
-        in_range = F.col(date_col).between(F.lit(days[0]), F.lit(days[-1]))
-        previously = set()
-        if self.exists(name):
-            previously = {
-                r[0] for r in self.read(name).where(in_range).select(date_col).distinct().collect()
-            }
-        seen = Observation(f"days_written_{uuid.uuid4().hex}")
-        gapless = (days[-1] - days[0]).days + 1 == len(days)
-        staged = df.where(in_range if gapless else F.col(date_col).isin(days)).observe(seen, F.collect_set(date_col).alias("days"))
-        (
-            staged.hint("rebalance", date_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(date_col)
-            .parquet(self.path(name))
-        )
-        written = set(seen.get.get("days") or [])
-        emptied = [d for d in days if d in previously and d not in written]
-        if emptied:
-            schema = StructType([f for f in df.schema.fields if f.name != date_col])
-            empty = self.spark.createDataFrame([], schema)
-            for d in emptied:
-                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{date_col}={d.isoformat()}")
-        counts = {}
-        if written:
-            counts = {
-                r[0]: r[1] for r in self.read(name).where(in_range).groupBy(date_col).count().collect()
-            }
-        return {d: counts.get(d, 0) if d in written else 0 for d in days}
-
-    def append_audit(
-        self, table_name: str, rows_per_day: dict[dt.date, int], status: str = "success", load: str | None = None
-    ) -> DataFrame:
-        """Log one audit row per day and return the logged rows.
+        date, load = self.dated[name].date, f"l{uuid.uuid4().hex}"
+        # As many rows as days of the calendar at most.
+        staged = df.join(F.broadcast(days.toDF(date)), date, "left_semi")
+        staged = staged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name]])
+        staged.hint("rebalance", date).write.partitionBy(date).parquet(f"{self.path(name)}/load={load}")
+        return load
+
+    def publish_days(self, name: str, load: str, days: DataFrame) -> DataFrame:
+        """Make the table hold exactly the rows of ``load`` on ``days``; returns those days with their number of ``rows``."""
+        table, schema = self.dated[name], self.schemas[name]
+        path = f"{self.path(name)}/load={load}"
+        written = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        if table.counted:
+            counts = written.groupBy(table.date, table.counted).agg(F.count(F.lit(1)).alias("rows"))
+            counts.coalesce(1).write.parquet(f"{self.path(f'{name}_by_{table.counted}')}/load={load}")
+        asked = days.toDF(table.date)
+        entries = asked.join(self._day_entries(name, written), table.date, "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+        if self.exists(name):  # days without rows are listed only if they had some
+            filled = self.days(name).where("rows > 0").select(table.date)
+            emptied = entries.where("rows = 0").join(filled, table.date, "left_semi")
+            entries = entries.where("rows > 0").unionByName(emptied)
+        else:
+            entries = entries.where("rows > 0")
+        self._publish(entries, name, load)
+        published = self.spark.read.parquet(f"{self.path(f'{name}_days')}/published_in={load}").select(table.date, "rows")
+        return asked.join(published, table.date, "left").select(table.date, F.coalesce("rows", F.lit(0)).alias("rows"))
+
+    def replace_days(self, df: DataFrame, name: str, date_col: str, days: Iterable[dt.date] | DataFrame) -> DataFrame:
+        """Make the dated table hold exactly ``df``'s rows for every day in ``days``, all at once.
+
+        Returns each of the days with its number of ``rows``, zero for emptied or empty ones.
+        """
+        if not isinstance(days, DataFrame):
+            days = self.spark.createDataFrame([(d,) for d in sorted(set(days))], f"{date_col} date")
+        return self.publish_days(name, self.stage_days(df, name, days), days)
+
+    def append_audit(self, table_name: str, rows_per_day: DataFrame, status: str = "success", load: str | None = None) -> DataFrame:
+        """Log one audit row per day (``rows_per_day``: day and number of rows) and return the logged rows.
 
         Each load has a folder of its own, so a load repeated under the same
         ``load`` name replaces its rows instead of adding them again.
         """
-        logged_at = utc_now()
-        rows = [(d, table_name, int(n), status, logged_at) for d, n in sorted(rows_per_day.items())]
-        audit = self.spark.createDataFrame(rows, AUDIT_SCHEMA)
-        audit.write.mode("overwrite").parquet(f"{self.path('audit_runs')}/load={load or uuid.uuid4().hex}")
-        return audit
+        path = f"{self.path('audit_runs')}/load={load or uuid.uuid4().hex}"
+        rows_per_day.toDF("run_ds", "rows_loaded").select(
+            "run_ds",
+            F.lit(table_name).alias("table_name"),
+            "rows_loaded",
+            F.lit(status).alias("status"),
+            F.lit(utc_now()).alias("logged_at"),
+        ).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(path)

@@ -9,6 +9,7 @@ lives in the checkpoint folder, so a stopped job resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwright.functions.dates import utc_date
-from shopwright.plans import loading, quality
+from shopwright.plans import loading
 from shopwright.plans.cleaning import clean_orders
-from shopwright.plans.jobs import clean_feed
+from shopwright.plans.jobs import clean_feed, gate_report
 from shopwright.plans.model import RetailModel
 from shopwright.sources.feeds import FEEDS
 from shopwright.sources.warehouse import Warehouse, utc_now
@@ -90,13 +91,14 @@ def load_on_arrival(
     """Reload the order days each batch of landed orders touches, then refresh the mart and run the gate.
 
     ``feeds`` are the complete raw feeds other than orders; they are cleaned
-    and stored, and the customer dimension built, once before the stream starts. Each batch's cleaned orders are
-    stored under ``arrived_orders``; every day with a completed order in the
-    batch is rebuilt whole from all orders received so far (late orders thus
-    update their old day), with one audit row per day, also if the batch is
-    handled again after a failure. The mart and the gate follow every batch, even
-    one without completed orders. The gate report of each
-    batch goes to ``gate_runs``; a failed gate does not stop later batches.
+    and stored, and the customer dimension built, once before the stream starts.
+    Each batch's cleaned orders are stored under ``arrived_orders`` by order day.
+    Every day with a completed order in the batch is rebuilt whole from the orders
+    received for it so far (late orders thus update their old day), with one audit
+    row per day, also if the batch is handled again after a failure. The mart and
+    the gate follow every batch, even one without completed orders, from what is
+    kept for every day. The gate report of each batch goes to ``gate_runs``; a
+    failed gate does not stop later batches.
     """
     run_ts = utc_now()
     base = RetailModel(feeds, run_ts)
@@ -110,20 +112,14 @@ def load_on_arrival(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_orders(batch, F.lit(run_ts).cast("timestamp"))
-        cleaned.rows.write.mode("overwrite").parquet(_batch_path(wh, "arrived_orders", batch_id))
-        arrived = wh.spark.read.parquet(wh.path("arrived_orders")).drop("batch_id")
-        days = [
-            r[0]
-            for r in wh.spark.read.parquet(_batch_path(wh, "arrived_orders", batch_id))
-            .where(F.col("status") == "completed")
-            .select("order_date")
-            .distinct()
-            .collect()
-        ]
-        model = RetailModel(feeds, run_ts, cleaned_rows={**stored, "orders": arrived}, dim_customer=dim_customer)
+        store_arrivals(cleaned.rows, wh, batch_id)
+        completed = wh.spark.read.parquet(_batch_path(wh, "arrived_orders", batch_id)).where("status = 'completed'")
+        days = [r[0] for r in completed.select("order_date").distinct().collect()]
+        orders = arrivals_on(wh, days)
+        model = RetailModel(feeds, run_ts, cleaned_rows={**stored, "orders": orders}, dim_customer=dim_customer)
         loading.load_days(model, wh, days, load=f"stream-{stream}-batch-{batch_id}")
-        loading.refresh_sales_monthly(wh, model.dim_date)
-        report = quality.gate_report(wh.read("fct_sales"), model.dim_product)
+        loading.refresh_sales_monthly(wh, loading.loaded_calendar(wh))
+        report = gate_report(wh, model.dim_product)
         report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             _batch_path(wh, "gate_runs", batch_id)
         )
@@ -131,6 +127,19 @@ def load_on_arrival(
     return _run(order_stream(spark, landing_dir, files_per_batch), handle, checkpoint)
 
 
+def store_arrivals(orders: DataFrame, wh: Warehouse, batch_id: int) -> None:
+    """Store the cleaned orders of a batch by order day, in place of any that the batch stored before."""
+    orders.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(
+        _batch_path(wh, "arrived_orders", batch_id)
+    )
+
+
+def arrivals_on(wh: Warehouse, days: list[dt.date]) -> DataFrame:
+    """All orders received so far that are dated on one of ``days``; folders of other days are not read."""
+    orders = wh.spark.read.parquet(wh.path("arrived_orders"))
+    return orders.where(F.col("order_date").isin(days)).drop("batch_id")
+
+
 def fact_by_day(wh: Warehouse) -> DataFrame:
     """Rows and exact net after returns per order day of the stored fact."""
     return wh.read("fct_sales").groupBy("order_date").agg(

@@ -9,7 +9,7 @@ from fixtures import ORDERS, feed_frame, golden_feeds
 from shopwright.functions.dates import parse_date
 from shopwright.functions.money import pct
 from shopwright.functions.text import title_case
-from shopwright.plans import jobs, reports
+from shopwright.plans import jobs, mart, reports
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
 from shopwright.streaming import arrival
@@ -95,3 +95,18 @@ def test_a_batch_handled_twice_is_audited_once(spark, monkeypatch):
     # Four orders on four days, one of them with two lines.
     assert wh.read("audit_runs").count() == 4
     assert wh.read("fct_sales").count() == 5
+
+
+def test_ratios_near_a_tie_are_rounded_once(spark):
+    # 3.01499999999 over three orders is below 1.005.
+    fact = spark.createDataFrame(
+        [("Pro", "web", f"O{i}", Decimal(v)) for i, v in enumerate(["3.01499999999", "0", "0"])],
+        "segment_at_order string, channel string, order_id string, net_after_returns decimal(38,11)",
+    )
+    assert mart.kpi_average_basket(fact).first().avg_basket == Decimal("1.00")
+    assert reports.channel_revenue(fact).first().avg_basket == Decimal("1.00")
+
+
+def test_months_and_days_have_two_digits_at_most(spark):
+    df = spark.createDataFrame([(v,) for v in ["2024-001-05", "2024-1-0005", "2024-001-5", "2024-1-5", "2024/01/05 9:00"]], "v string")
+    assert [r[0] for r in df.select(parse_date("v")).collect()] == [None, None, None, *[dt.date(2024, 1, 5)] * 2]

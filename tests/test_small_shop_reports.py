@@ -111,13 +111,13 @@ def test_changes_between_two_loads_count_copies(spark):
 def test_far_off_dates_add_one_quarter(spark, fact):
     odd = [*ORDERS, ("O7", "C1", "9999-12-31", "cancelled", "web"), ("O8", "C1", "+12024-01-05", "completed", "web")]
     m = RetailModel(golden_feeds(spark, orders=odd))
-    assert m.order_quarters == [D(2024, 7, 1), D(2024, 10, 1), D(9999, 10, 1)]
+    assert m.order_quarters.first().quarters == [D(2024, 7, 1), D(2024, 10, 1), D(9999, 10, 1)]
     assert rows(m.fct_sales) == rows(fact.select(*m.fct_sales.columns))
 
 
 def test_no_orders_give_no_sales(spark):
     m = RetailModel(golden_feeds(spark, orders=[ORDERS[-1]]))
-    assert m.order_quarters == [] and m.fct_sales.isEmpty() and m.dim_date.isEmpty()
+    assert m.order_quarters.first().quarters == [] and m.fct_sales.isEmpty() and m.dim_date.isEmpty()
 
 
 def test_merging_a_batch_equals_a_rebuild(spark):

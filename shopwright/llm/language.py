@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.llm.tables import add_columns
+from shopwright.llm.tables import add_columns, keep_rows
 
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
@@ -25,9 +25,14 @@ BUCKETS = 4_096
 CENTROIDS = 3
 # Texts learned from per language at most: those whose ids have the smallest hashes.
 SAMPLE = 500
+# Texts learned from in all languages together at most; each takes 16 KB in the driver.
+ALL_SAMPLES = 20_000
+# Ids are ranked in this many parts of a language before they are ranked in the whole language.
+PARTS = 64
 ROUNDS = 10
-# A text is rejected below this part of the lowest cosine of its language's sample.
+# A text is rejected below this part of the cosine that all but a few texts of its language's sample reach.
 REJECT = 0.5
+FEW = 0.02
 LETTER = regex.compile(r"\p{L}")
 # ASCII signs and digits all count as spaces between words.
 FOLDED = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
@@ -88,7 +93,7 @@ def fit(counts: np.ndarray, languages: list[str]) -> Model:
         found = _cluster(own, CENTROIDS, np.random.default_rng(0))
         centroids.append(found)
         names += [name] * len(found)
-        least += [REJECT * float((own @ found.T).max(1).min())] * len(found)
+        least += [REJECT * float(np.quantile((own @ found.T).max(1), FEW))] * len(found)
     return Model(rarity, np.vstack(centroids), names, np.array(least))
 
 
@@ -113,13 +118,18 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit on up to ``sample`` texts of every ``lang`` in ``docs``, outside the held-out fold."""
+    """Fit on up to ``sample`` texts of every ``lang`` in ``docs``, outside the held-out fold.
+
+    An id counts once for a language, with the first of its texts in alphabetical order.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & F.col("doc_id").isNotNull() & ~held_out())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # The limit by rank is applied in every partition before rows are moved.
-    ids = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
-    # At most ``sample`` ids per language.
-    chosen = known.select("doc_id", "text", "lang").join(F.broadcast(ids.select("doc_id").distinct()), "doc_id")
+    ids = known.select("doc_id", "lang").distinct().withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
+    ids = ids.orderBy("rank", "lang").limit(ALL_SAMPLES).select("doc_id", "lang")
+    chosen = known.select("doc_id", "text", "lang").join(F.broadcast(ids), ["doc_id", "lang"])
+    chosen = chosen.groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
     # Counts take the same room for texts of any length.
     rows = add_columns(
         chosen,
@@ -155,7 +165,4 @@ def identify(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language :func:`identify` does not reject, unchanged."""
     model = learn(docs)
-    judged = add_columns(
-        docs, docs.columns, ["text"], "_rejected boolean", lambda texts: [predict(model, texts.to_pylist())[2]]
-    )
-    return judged.where("not _rejected").select(docs.columns)
+    return keep_rows(docs, "text", lambda texts: ~predict(model, texts.to_pylist())[2])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.llm.tables import add_columns, as_bytes
@@ -22,6 +22,8 @@ OWN_FEATURES = 9
 FEATURES = 1 + 3 * OWN_FEATURES
 # Labelled documents a model is fitted on at most: those whose ids have the smallest hashes.
 SAMPLE = 4_000
+# Lines of one document, and of all of them, that a model is fitted on at most; longer documents are not learned from.
+DOCUMENT_LINES, ALL_LINES = 2_000, 400_000
 STEPS = 120
 PENALTY = 1e-4
 
@@ -188,15 +190,19 @@ def fit_on_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
     """Fit on at most ``sample`` documents of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
     A document's label holds for its lines. Documents labelled both ways are
-    left out. Without labelled documents every line counts as good.
+    left out. Of several texts with one ``doc_id`` the first in alphabetical
+    order counts. Without labelled documents every line counts as good.
     """
     marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("quality").alias("most"))
-    known = docs.select(F.col("doc_id").alias("id")).join(marked.where("good = most"), F.col("id") == F.col("doc_id"), "left_semi")
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(sample)
+    known = marked.where("good = most").join(docs.select("doc_id"), "doc_id", "left_semi")
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
     # At most ``sample`` rows.
-    chosen = F.broadcast(chosen.join(marked, F.col("id") == F.col("doc_id")).select("doc_id", "good"))
+    chosen = F.broadcast(known.orderBy(*order).limit(sample).select("doc_id", "good"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "good").agg(F.min("text").alias("text"))
+    texts = texts.withColumn("lines", F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)
+    texts = texts.where(F.coalesce("lines", F.lit(1)) <= DOCUMENT_LINES)
     rows = add_columns(
-        docs.select("doc_id", "text").join(chosen, "doc_id"),
+        texts.withColumn("total", F.sum("lines").over(Window.orderBy(*order))).where(F.coalesce("total", F.lit(0)) <= ALL_LINES),
         ["good"],
         ["text"],
         "counts long, sizes binary, features binary",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shopwright.llm import line_crf
-from shopwright.llm.tables import add_columns, as_bytes
+from shopwright.llm.tables import add_columns, as_bytes, keep_rows
 
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -78,11 +78,4 @@ def judge_documents(docs: DataFrame, labels: DataFrame, least_content: float = L
 def keep_content(docs: DataFrame, labels: DataFrame, least_content: float = LEAST_CONTENT) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, unchanged."""
     model = line_crf.fit_on_documents(docs, labels)
-    judged = add_columns(
-        docs,
-        docs.columns,
-        ["text"],
-        "_kept boolean",
-        lambda texts: [judge(model, [t or b"" for t in as_bytes(texts)], least_content)[-2]],
-    )
-    return judged.where("_kept").select(docs.columns)
+    return keep_rows(docs, "text", lambda texts: judge(model, [t or b"" for t in as_bytes(texts)], least_content)[-2])

@@ -180,9 +180,9 @@ def scan_documents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
 
 
 def redact(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mark, and ``n_chars`` set to the new length.
+    """``docs`` with every secret in ``text`` replaced by a mark, and ``n_chars``, if there, set to the new length.
 
-    Rows without secrets, null texts included, stay as they are.
+    Rows without secrets, null texts included, stay as they are, and so do all other columns.
     """
     scan_unseen(docs, ledger, rules)
     upto = Window.partitionBy("blob_id").orderBy("f.start", "f.end").rowsBetween(Window.unboundedPreceding, -1)
@@ -207,17 +207,16 @@ def redact(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> Dat
     text = F.concat(
         F.array_join(
             F.transform(
-                "gaps", lambda g: F.col("text").substr((g["from"] + 1).cast("int"), (g["to"] - g["from"]).cast("int"))
+                "gaps", lambda g: F.col("row.text").substr((g["from"] + 1).cast("int"), (g["to"] - g["from"]).cast("int"))
             ),
             REDACTED,
         ),
         F.lit(REDACTED),
-        F.col("text").substr((F.col("last") + 1).cast("int"), F.length("text")),
-    )
-    return (
-        docs.withColumn("blob_id", blob_id(F.col("text")))
-        .join(kept, "blob_id", "left")
-        .withColumn("text", F.when(F.col("last").isNull(), F.col("text")).otherwise(text))
-        .withColumn("n_chars", F.when(F.col("last").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-        .select(docs.columns)
+        F.col("row.text").substr((F.col("last") + 1).cast("int"), F.length("row.text")),
     )
+    # The columns travel in one struct, so their names cannot clash with those above.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), blob_id(F.col("text")).alias("blob_id")).join(kept, "blob_id", "left")
+    clean = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        clean = clean.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.when(F.col("last").isNull(), F.col("row")).otherwise(clean).alias("row")).select("row.*")

@@ -202,14 +202,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 2) -> DataF
     component unless it has no other row (then it is null). Repeated rows each
     get their row.
     """
-    printed = store(
-        add_columns(
-            docs, ["doc_id"], ["text"], "fp long", lambda texts: [[fingerprint(t, width) for t in as_bytes(texts)]]
-        )
-    )
+    printed = _print(docs, ["doc_id"], width)
     prints = store(printed.groupBy("fp").agg(F.min("doc_id").alias("first_doc")))
-    found = connected_components(near_links(prints, distance)).withColumnRenamed("node", "fp")
-    member = store(prints.join(found, "fp", "left").withColumn("component", F.coalesce("component", "fp")))
+    member = _components(prints, distance)
     named = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     by_print = member.join(named, "component").select("fp", "component_id")
     return printed.join(by_print, "fp").select(
@@ -217,7 +212,31 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 2) -> DataF
     )
 
 
-def keep_one(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that give their component its name; repeated rows of one ``doc_id`` leave one."""
-    named = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id"])
+def _print(docs: DataFrame, keep: list[str], width: int) -> DataFrame:
+    """Columns ``keep`` of ``docs`` and the fingerprint ``fp`` of every text, stored."""
+    return store(
+        add_columns(docs, keep, ["text"], "fp long", lambda texts: [[fingerprint(t, width) for t in as_bytes(texts)]])
+    )
+
+
+def _components(prints: DataFrame, distance: int) -> DataFrame:
+    """Add the ``component`` of every distinct fingerprint."""
+    found = connected_components(near_links(prints, distance)).withColumnRenamed("node", "fp")
+    return store(prints.join(found, "fp", "left").withColumn("component", F.coalesce("component", "fp")))
+
+
+def keep_one(docs: DataFrame, width: int = 3, distance: int = 2) -> DataFrame:
+    """One row of ``docs``, unchanged, for each group that :func:`near_duplicates` finds.
+
+    That is the row with the smallest ``doc_id``; null ids come last, and texts
+    that share an id are told apart by their hashes.
+    """
+    content = F.xxhash64("text")
+    printed = _print(docs.select("doc_id", "text", content.alias("content")), ["doc_id", "content"], width)
+    member = _components(printed.select("fp").distinct(), distance)
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("content")).alias("first")
+    kept = printed.join(member, "fp").groupBy("component").agg(F.min(order).alias("first")).select("first.doc_id", "first.content")
+    # The columns travel in one struct, so their names cannot clash with those above.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), content.alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("content"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 from shopwright.llm import language
 
@@ -37,3 +38,31 @@ def test_foreign_text_is_rejected():
     counts = language.count_ngrams(texts)
     names, _, rejected = language.predict(language.fit(counts, ["xx"] * 20), [texts[0], "снег утро город"])
     assert names == ["xx", "xx"] and rejected.tolist() == [False, True]
+
+
+def made_up_texts(name: str, seed: int, count: int, size: int = 40) -> list[str]:
+    """Texts in an invented language: words put together from its own syllables."""
+    own = random.Random(name)
+    syllables = ["".join(own.choices("bcdfglmnprst", k=1) + own.choices("aeiou", k=1) + own.choices(["", "n", "r", "s"], k=1)) for _ in range(25)]
+    rng = random.Random(f"{name}{seed}")
+    return [" ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(size)) for _ in range(count)]
+
+
+def test_one_stray_text_does_not_open_a_language_to_others():
+    known = {name: made_up_texts(name, 1, 150) for name in ("one", "two")}
+    texts = [*known["one"], "qqq xxx zzz", *known["two"]]
+    model = language.fit(language.count_ngrams(texts), ["one"] * 151 + ["two"] * 150)
+    clean = made_up_texts("one", 2, 300) + made_up_texts("two", 2, 300)
+    names, _, rejected = language.predict(model, clean)
+    assert names == ["one"] * 300 + ["two"] * 300 and not rejected.any()
+    foreign = [t for name in ("six", "ten", "elf") for t in made_up_texts(name, 3, 50)]
+    assert language.predict(model, foreign)[2].mean() > 0.9
+
+
+def test_repeated_ids_are_learned_from_once(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(language, "fit", lambda counts, names: fitted.append(names))
+    known = [i for i in range(60) if zlib.crc32(str(i).encode()) % 4 != 2]
+    rows = [(known[0], f"text {chr(97 + i % 26)}", "xx") for i in range(400)] + [(i, "other", "xx") for i in known[1:8]] + [(known[9], "words", "yy")]
+    language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=5)
+    assert fitted == [["xx"] * 5 + ["yy"]]

@@ -77,3 +77,43 @@ def test_best_fit_takes_the_fullest_bin():
     lengths = np.array([70, 50, 30])
     bins = packing._regroup(lengths, np.zeros(3, np.int64), np.ones(3, bool), 100)
     assert bins[2] == bins[0] != bins[1]
+
+
+def fewest_bins(lengths, capacity):
+    """The smallest number of bins, by trying every bin for every piece."""
+    best = len(lengths)
+
+    def place(i, fill):
+        nonlocal best
+        if len(fill) >= best:
+            return
+        if i == len(lengths):
+            best = len(fill)
+            return
+        for b in range(len(fill)):
+            if fill[b] + lengths[i] <= capacity:
+                place(i + 1, [f + lengths[i] * (k == b) for k, f in enumerate(fill)])
+        place(i + 1, [*fill, lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_small_packings_are_nearly_always_best():
+    rng = np.random.default_rng(4)
+    extra = 0
+    for seed in range(150):
+        lengths = rng.integers(5, 60, rng.integers(1, 10))
+        bins = packing.evolve(lengths, [], seed, 100)
+        assert np.bincount(bins, weights=lengths).max() <= 100
+        extra += bins.max() + 1 - fewest_bins(lengths.tolist(), 100)
+    assert extra <= 3
+
+
+def test_search_finds_what_best_fit_misses():
+    rng = np.random.default_rng(0)
+    first, second = rng.integers(900, 1_700, (2, 1_300))
+    lengths = rng.permutation(np.concatenate([first, second, 4_096 - first - second]))  # three fill a sequence exactly
+    start = packing._regroup(lengths, np.zeros(len(lengths), int), np.ones(len(lengths), bool), 4_096)
+    assert start.max() + 1 > 1.05 * 1_300
+    assert packing.evolve(lengths, [], 1).max() + 1 <= 1.03 * 1_300

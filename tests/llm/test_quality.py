@@ -85,3 +85,13 @@ def test_nothing_to_learn_from(spark):
     assert quality_rules.judge_documents(docs, labels).first().kept
     assert quality_score.score_documents(docs, labels).first().predicted == 1
     assert quality_rules.judge_documents(docs.limit(0), labels).count() == 0
+
+
+def test_repeated_ids_count_once_and_long_documents_not_at_all(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(line_crf, "fit", lambda lines, good: fitted.append((lines.counts.tolist(), good.tolist())))
+    rows = [(7, f"text {i:03d}\nline") for i in range(300)] + [(8, "a\n" * 5_000), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(7, 1), (8, 1), (9, 0)], "doc_id long, quality int")
+    line_crf.fit_on_documents(docs, labels, sample=200)
+    assert sorted(fitted[0][0]) == [1, 2] and sorted(fitted[0][1]) == [0.0, 1.0, 1.0]

@@ -53,7 +53,7 @@ def test_matches_brute_force(spark):
     assert {r.doc_id: r.fingerprint for r in rows} == {i: f"{f:016x}" for i, f in expected.items()}
     reach = least_reachable(list(texts), lambda a, b: (expected[a] ^ expected[b]).bit_count() <= 2)
     assert {r.doc_id: r.component_id for r in rows} == reach
-    kept = simhash.keep_one(docs, simhash.near_duplicates(docs))
+    kept = simhash.keep_one(docs)
     assert {r.doc_id for r in kept.collect()} == set(reach.values())
     assert kept.columns == docs.columns
 
@@ -77,7 +77,15 @@ def test_empty_and_repeated_rows(spark):
     twice = spark.createDataFrame([(7, "a b c d"), (7, "a b c d"), (None, "a b c d"), (9, None)], "doc_id long, text string")
     found = simhash.near_duplicates(twice)
     assert sorted((r.doc_id or 0, r.component_id) for r in found.collect()) == [(0, 7), (7, 7), (7, 7), (9, 9)]
-    assert sorted(r.doc_id for r in simhash.keep_one(twice, found).collect()) == [7, 9]
+    assert sorted(r.doc_id for r in simhash.keep_one(twice).collect()) == [7, 9]
+
+
+def test_one_row_of_each_group_stays_with_shared_or_null_ids(spark):
+    # Made-up ids: several texts share one or have none.
+    rows = [(None, "a b c d"), (None, "e f g h"), (None, "e f g h"), (5, "i j k l"), (5, "m n o p"), (5, "m n o p"), (6, "e f g h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c d"), (5, "i j k l"), (5, "m n o p"), (6, "e f g h")]
 
 
 def test_gray_rank_is_the_position_in_the_gray_sequence():

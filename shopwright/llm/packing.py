@@ -5,8 +5,10 @@ move. Pieces are dealt into shares, and each share is packed by several
 islands, which start from different packings and evolve apart. An individual
 is a grouping of pieces into sequences: crossover injects whole well-filled
 sequences of one parent into another, dissolves the sequences that hold the
-same pieces, and puts the displaced pieces back by best fit. After each epoch
-the best grouping of an island migrates to the next island of its share. The
+same pieces, and puts the displaced pieces back: first into new sequences that
+two or three of them fill exactly or nearly so, the rest by best fit. Islands go
+on until several generations in a row bring no gain. After each epoch the best
+grouping of an island migrates to the next island of its share. The
 best grouping of all islands stands. The few badly filled sequences that each
 share leaves are dissolved and packed together in the same way.
 """
@@ -31,8 +33,12 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 ISLANDS = 3
 EPOCHS = 2
-GENERATIONS = 2
-POPULATION = 3
+# An island stops after so many generations in a row without a better grouping, and after so many in all.
+PATIENCE = 4
+GENERATIONS = 24
+POPULATION = 4
+# Tokens that may stay free in a sequence made of displaced pieces.
+SLACK = 12
 # Pieces packed together by one island.
 SHARE = 1 << 12
 # Sequences at least this full are final when a share is packed.
@@ -149,6 +155,63 @@ def best_fit(lengths: np.ndarray, pieces: np.ndarray, bins: np.ndarray, free: di
             spaces |= 1 << left
 
 
+def fill_closely(lengths: np.ndarray, pieces: np.ndarray, capacity: int, slack: int = SLACK) -> tuple[list[list[int]], np.ndarray]:
+    """Sequences made of ``pieces`` that leave at most ``slack`` tokens free, and the pieces left over.
+
+    Each sequence starts with the longest piece left; the one or two others that
+    fill it best are read off two bit sets of the lengths at hand, one of them
+    reversed: shifted against each other, they show all pairs with a given sum.
+    If nothing fits closely, the longest piece that fits is added first.
+    """
+    held: dict[int, list[int]] = {}
+    for piece in pieces.tolist():
+        held.setdefault(int(lengths[piece]), []).append(piece)
+    here = sum(1 << length for length in held)
+    back = sum(1 << (capacity - length) for length in held)
+    made, left = [], []
+
+    def take(length: int) -> int:
+        nonlocal here, back
+        piece = held[length].pop()
+        if not held[length]:
+            del held[length]
+            here ^= 1 << length
+            back ^= 1 << (capacity - length)
+        return piece
+
+    while here:
+        length = here.bit_length() - 1
+        group, rest = [take(length)], capacity - length
+        while rest > slack:
+            fitting = here & ((1 << (rest + 1)) - 1)
+            if not fitting:
+                break
+            longest = fitting.bit_length() - 1
+            if rest - longest <= slack:
+                group.append(take(longest))
+                rest -= longest
+                break
+            for total in range(rest, rest - slack - 1, -1):
+                pairs = here & (back >> (capacity - total))
+                if total % 2 == 0 and pairs >> (total // 2) & 1 and len(held[total // 2]) < 2:
+                    pairs ^= 1 << (total // 2)  # one piece is no pair
+                if pairs:
+                    long = pairs.bit_length() - 1
+                    group += [take(long), take(total - long)]
+                    rest -= total
+                    break
+            else:
+                group.append(take(longest))
+                rest -= longest
+                continue
+            break
+        if rest <= slack:
+            made.append(group)
+        else:
+            left += group
+    return made, np.array(left, np.int64)
+
+
 def compact(bins: np.ndarray) -> np.ndarray:
     """Bins numbered from 0."""
     return np.unique(bins, return_inverse=True)[1]
@@ -160,11 +223,20 @@ def fitness(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int,
     return -len(fill), float(np.square(fill).sum())
 
 
-def _regroup(lengths: np.ndarray, bins: np.ndarray, loose: np.ndarray, capacity: int) -> np.ndarray:
-    """Put the pieces marked ``loose`` back into the grouping of the others by best fit."""
+def _regroup(lengths: np.ndarray, bins: np.ndarray, loose: np.ndarray, capacity: int, close: bool = False) -> np.ndarray:
+    """Put the pieces marked ``loose`` back into the grouping of the others by best fit.
+
+    With ``close``, those that fill new sequences closely are put there first.
+    """
     out = np.where(loose, -1, bins)
+    if close:
+        made, left = fill_closely(lengths, np.flatnonzero(loose), capacity)
+        for number, group in enumerate(made, int(bins.max(initial=0)) + 1):
+            out[group] = number
+        loose = np.zeros(len(lengths), bool)
+        loose[left] = True
     held = np.flatnonzero(~loose)
-    fill = np.bincount(out[held], weights=lengths[held], minlength=int(bins.max()) + 1).astype(int)
+    fill = np.bincount(out[held], weights=lengths[held], minlength=int(out.max(initial=0)) + 1).astype(int)
     free: dict[int, list[int]] = {}
     for b in np.flatnonzero((fill > 0) & (fill < capacity)).tolist():
         free.setdefault(capacity - int(fill[b]), []).append(b)
@@ -180,39 +252,41 @@ def crossover(lengths: np.ndarray, mother: np.ndarray, father: np.ndarray, rng:
     touched = np.zeros(int(mother.max()) + 1, bool)
     touched[mother[injected]] = True  # these bins hold duplicates and are dissolved
     child = np.where(injected, father + len(touched), mother)
-    return _regroup(lengths, child, touched[mother] & ~injected, capacity)
+    return _regroup(lengths, child, touched[mother] & ~injected, capacity, close=True)
 
 
 def mutate(lengths: np.ndarray, bins: np.ndarray, rng: np.random.Generator, capacity: int) -> np.ndarray:
-    """Dissolve the emptiest bins and a few others."""
+    """Dissolve the emptiest bins and some others."""
     fill = np.bincount(bins, weights=lengths)
-    dissolved = rng.random(len(fill)) < 0.02
-    dissolved[np.argsort(fill)[: max(1, len(fill) // 50)]] = True
-    return _regroup(lengths, bins, dissolved[bins], capacity)
+    dissolved = rng.random(len(fill)) < rng.choice([0.02, 0.1, 0.3])
+    dissolved[fill < capacity - SLACK] = True
+    return _regroup(lengths, bins, dissolved[bins], capacity, close=True)
 
 
 def evolve(lengths: np.ndarray, elite: list[np.ndarray], seed: int, capacity: int = CAPACITY) -> np.ndarray:
-    """The best grouping of ``lengths`` after some generations that start from ``elite`` and random packings."""
+    """The best grouping of ``lengths`` after some generations that start from ``elite`` or a best-fit packing."""
     rng = np.random.default_rng(seed)
     everything = np.ones(len(lengths), bool)
-    start = np.zeros(len(lengths), np.int64)
-    packed = elite or [_regroup(lengths, start, everything, capacity)]
+    people = elite or [_regroup(lengths, np.zeros(len(lengths), np.int64), everything, capacity)]
     least = -(-int(lengths.sum()) // capacity)
 
     def score(bins: np.ndarray) -> tuple[int, float]:
         return fitness(lengths, bins, capacity)
 
-    people = [*packed]
-    while len(people) < POPULATION and len(packed[0]):
-        people.append(mutate(lengths, people[-1], rng, capacity))
+    people = sorted(people, key=score, reverse=True)
+    idle = 0
     for _ in range(GENERATIONS):
-        people.sort(key=score, reverse=True)
-        if -score(people[0])[0] <= least:
-            break  # no grouping has fewer bins
-        mother, father = people[0], people[1 + rng.integers(len(people) - 1)]
-        child = mutate(lengths, crossover(lengths, mother, father, rng, capacity), rng, capacity)
-        people[-1] = child
-    return max(people, key=score)
+        if idle == PATIENCE or -score(people[0])[0] <= least:
+            break  # in the second case no grouping has fewer bins
+        if len(people) < POPULATION:
+            child = mutate(lengths, people[0], rng, capacity)
+        else:
+            mother, father = people[0], people[1 + rng.integers(len(people) - 1)]
+            child = mutate(lengths, crossover(lengths, mother, father, rng, capacity), rng, capacity)
+            people.pop()
+        idle = 0 if score(child) > score(people[0]) else idle + 1
+        people = sorted([*people, child], key=score, reverse=True)
+    return people[0]
 
 
 def _evolve_islands(members: DataFrame, epoch: int, capacity: int) -> DataFrame:

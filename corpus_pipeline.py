@@ -26,7 +26,7 @@ def check_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return simhash.keep_one(docs, simhash.near_duplicates(docs, width=3, distance=2))
+    return simhash.keep_one(docs, width=3, distance=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

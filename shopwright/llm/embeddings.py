@@ -75,7 +75,9 @@ def unit_rows(vectors: list, width: int) -> np.ndarray:
 
 def fit(distinct: DataFrame) -> Quantiser:
     """Fit the centroids on a bounded sample of ``distinct`` (``node``, ``embedding``)."""
-    count, longest = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
+    # Only vectors of one label are compared, so the lists suit the largest label.
+    labels = distinct.groupBy("label").agg(F.count(F.lit(1)).alias("count"), F.max(F.size("embedding")).alias("longest"))
+    count, longest = labels.agg(F.coalesce(F.max("count"), F.lit(0)), F.max("longest")).first()
     width = -(-(longest or 1) // SUBSPACES) * SUBSPACES
     rows = distinct.orderBy(F.xxhash64("node"), "node").select("embedding").limit(SAMPLE).collect()
     x = unit_rows([r.embedding for r in rows], width) if rows else np.eye(1, width)

@@ -18,32 +18,26 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.text import _col, strip_ws
 
-_YEAR_FIRST = r"(?s)^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})(?:[ T].*)?$"
-_YEAR_LAST = r"(?s)^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:[ T].*)?$"
-
-
-def _as_date(text: Column) -> Column:
-    # Strict parsing rejects 31 February and month 13; there is no year zero. The parser itself would accept
-    # longer numbers, so the year must end after four characters, and month and day have two at most.
-    day = F.length(F.substring_index(text, "-", -1))
-    short = (F.substring(text, 5, 1) == "-") & (day <= 2) & (F.length(text) - day <= len("yyyy-mm-"))
-    d = F.try_to_date(F.when(short, text), "yyyy-M-d")
-    return F.when(F.year(d) >= 1, d)
+# Year first (groups 1, 3, 4) or last (groups 5 to 7); any other text matches without groups. There is no year zero.
+_SHAPES = (
+    r"(?s)^(?:(?!0000)([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})(?:[ T].*)?"
+    r"|([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})(?:[ T].*)?|.*)$"
+)
+_MONTH_FIRST, _DAY_FIRST = "$1$7-$3$5-$4$6", "$1$7-$3$6-$4$5"
 
 
 def parse_date(c: Column | str, day_first: bool = False) -> Column:
     """Parse a text date as described in the module docstring; null when invalid.
 
-    Each accepted shape is rewritten to ``y-m-d`` by one regular-expression
-    replacement (text of another shape passes unchanged and fails to parse),
-    then parsed strictly.
+    One regular-expression replacement per reading order rewrites the text to
+    ``y-m-d``, or to bare dashes when it has none of the accepted shapes; strict
+    parsing then rejects those, 31 February and month 13. The text is named only
+    once per order: Spark repeats the whole expression in every filter and column
+    that uses the date, and code that grows too large is no longer compiled.
     """
     s = strip_ws(_col(c))
-    iso = _as_date(F.regexp_replace(s, _YEAR_FIRST, "$1-$3-$4"))
-    month_first = _as_date(F.regexp_replace(s, _YEAR_LAST, "$3-$1-$2"))
-    day_first_ = _as_date(F.regexp_replace(s, _YEAR_LAST, "$3-$2-$1"))
-    preferred, other = (day_first_, month_first) if day_first else (month_first, day_first_)
-    return F.coalesce(iso, preferred, other)
+    orders = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
+    return F.coalesce(*[F.try_to_date(F.regexp_replace(s, _SHAPES, order), "yyyy-M-d") for order in orders])
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -54,8 +54,8 @@ def _counts(wh: Warehouse, names) -> DataFrame:
 def extract_sources(spark: SparkSession, raw_dir: str, wh: Warehouse, file_format: str = "parquet") -> DataFrame:
     """Stage the six feeds as text, after checking that all exist; clears the previous rejects.
 
-    The feeds are landed Parquet tables or, with ``file_format`` ``csv``, headed
-    CSV files. Returns one row per feed with the number of rows staged.
+    The feeds are landed Parquet tables or, with ``file_format`` ``csv`` or
+    ``large_csv``, headed CSV files. Returns one row per feed with the number of rows staged.
     """
     if missing := missing_feeds(spark, raw_dir, file_format):
         raise FileNotFoundError(f"missing feed(s): {', '.join(missing)}")

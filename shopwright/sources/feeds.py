@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -54,7 +54,7 @@ FEED_NAMES = tuple(FEEDS)
 
 def feed_path(raw_dir: str, name: str, file_format: str = "parquet") -> str:
     """Location of a feed: the landed table ``<name>_raw.parquet``, or ``<name>.csv`` (a file or a folder of files)."""
-    return f"{raw_dir.rstrip('/')}/{name}" + {"parquet": "_raw.parquet", "csv": ".csv"}[file_format]
+    return f"{raw_dir.rstrip('/')}/{name}" + {"parquet": "_raw.parquet", "csv": ".csv", "large_csv": ".csv"}[file_format]
 
 
 def missing_feeds(spark: SparkSession, raw_dir: str, file_format: str = "parquet") -> list[str]:
@@ -85,9 +85,14 @@ def as_text_feed(df: DataFrame, feed: Feed) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, raw_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read one feed as text columns plus ``line_no`` and ``received_at``."""
+    """Read one feed as text columns plus ``line_no`` and ``received_at``.
+
+    ``csv`` files are read by one task each, ``large_csv`` files by several (:func:`scan_large_csv`).
+    """
     if file_format == "csv":
         return scan_csv(spark, feed_path(raw_dir, name, file_format), FEEDS[name], multi_line=True)
+    if file_format == "large_csv":
+        return scan_large_csv(spark, feed_path(raw_dir, name, file_format), FEEDS[name])
     return as_text_feed(spark.read.parquet(feed_path(raw_dir, name)), FEEDS[name])
 
 
@@ -96,6 +101,21 @@ def read_feeds(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {name: read_feed(spark, raw_dir, name) for name in FEED_NAMES}
 
 
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    options = {"header": True, "escape": '"', "inferSchema": False, "multiLine": multi_line}
+    return spark.read.options(**options)
+
+
+def _positions() -> list[Column]:
+    """Where a row of a text or CSV file stands: file, start of the piece read by one task, order within the piece."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.monotonically_increasing_id().alias("_pos"),
+    ]
+
+
 def scan_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV feed as text and number its rows in file order.
 
@@ -106,22 +126,67 @@ def scan_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = Fals
     from 0; ``received_at`` (when the feed has one) is the file's modification
     time.
     """
-    from shopwright.operators.ordered import dense_key
+    return _numbered(_csv_reader(spark, multi_line).csv(path).select("*", *_positions()), feed)
+
+
+def scan_large_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """As :func:`scan_csv` with quoted line breaks, but several tasks share each file.
 
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .csv(path)
+    Files must quote every field that holds a quote, as Spark and other CSV writers
+    do, and have their header on one line; read others with :func:`scan_csv`. A quote
+    that never closes makes the rest of its file one row, there as here (where the
+    file's last line break is then left out).
+    """
+    reader = _csv_reader(spark, multi_line=True)
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in reader.csv(path).columns)
+    row = F.from_csv(F.regexp_replace("_record", r"\r\z", ""), schema, {"escape": '"', "multiLine": "true"})
+    records = _csv_records(spark, path).where(~F.col("_record").isin("", "\r"))
+    place = ["_file", "_block", "_mtime", "_pos"]
+    return _numbered(records.select(row.alias("_fields"), *place).select("_fields.*", *place), feed)
+
+
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of headed CSV files as text, without the headers, each placed where its first line stands.
+
+    A line with an odd number of quotes opens or closes a quoted line break. So a
+    line starts a record if the number of odd lines before it in the file is even:
+    those of earlier pieces, summed over one row per piece, and those above it in
+    its own. Only lines of records with line breaks are then brought together.
+    """
+    piece = ["_file", "_block"]
+    odd = (F.regexp_count("value", F.lit('"')) % 2).alias("_odd")
+    lines = spark.read.text(path, lineSep="\n").select("value", odd, *_positions())
+
+    def odd_before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_odd").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    earlier = Window.partitionBy("_file").orderBy("_block")
+    pieces = lines.groupBy(*piece).agg(F.sum("_odd").alias("_odd")).select(*piece, odd_before(earlier).alias("_carried"))
+    above = Window.partitionBy(*piece).orderBy("_pos")
+    placed = (
+        lines.withColumns({"_above": odd_before(above), "_line": F.row_number().over(above)})
+        .where("_block > 0 or _line > 1")
+        .join(pieces, piece)
+        .withColumn("_before", F.col("_carried") + F.col("_above"))
+    )
+    whole = (F.col("_before") % 2 == 0) & (F.col("_odd") == 0)
+    parts = F.array_sort(F.collect_list(F.struct("_block", "_pos", "value")))
+    broken = (
+        placed.where(~whole)
+        .groupBy("_file", "_mtime", F.floor(F.col("_before") / 2).alias("_break"))
+        .agg(parts.alias("_parts"))
         .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.monotonically_increasing_id().alias("_pos"),
+            F.array_join("_parts.value", "\n").alias("_record"), "_file", "_mtime", F.col("_parts")[0]["_block"].alias("_block"),
+            F.col("_parts")[0]["_pos"].alias("_pos"),
         )
     )
+    return placed.where(whole).select(F.col("value").alias("_record"), "_file", "_mtime", "_block", "_pos").unionByName(broken)
+
+
+def _numbered(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's columns of rows with :func:`_positions`, numbered in file order."""
+    from shopwright.operators.ordered import dense_key
+
     numbered = dense_key(raw, "_row", ["_file", "_block", "_pos"])
     out = numbered.withColumn("line_no", F.col("_row") - 1)
     if feed.timed:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import join_point_in_time
-from shopwright.plans import jobs, loading, mart, quality, reports, restatements
+from shopwright.plans import jobs, loading, mart, publishing, quality, reports, restatements
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
 from shopwright.sources.feeds import feed_path, read_feeds
@@ -253,6 +253,11 @@ def gate_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.gate_violations(m.fct_sales, m.dim_product)
 
 
+def publish_checked_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(spark, raw_dir)
+    return publishing.publish_checked_orders(new_warehouse(spark), m.fct_sales, m.dim_product)
+
+
 # KPIs and reports -------------------------------------------------------------------
 
 

@@ -427,6 +427,11 @@ UNION ALL SELECT 'product_fk', order_item_id, order_id, customer_id, product_id,
 FROM f WHERE unknown_product
 UNION ALL SELECT 'net_after_returns_non_negative', order_item_id, order_id, customer_id, product_id, order_date,
        net_after_returns FROM f WHERE net_after_returns < 0"""
+CHECKED_ORDERS_SQL = WAREHOUSE_CTES + """
+SELECT order_id, count(*) AS fact_rows, count(*) FILTER (fails) AS failing_rows, NOT bool_or(fails) AS published
+FROM (SELECT order_id, customer_sk IS NULL OR net_after_returns < 0
+             OR NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = f.product_id) AS fails FROM fct_sales f)
+GROUP BY order_id"""
 CUSTOMER_VERSION_AT_ORDER_SQL = WAREHOUSE_CTES + """
 SELECT o.line_no, o.order_id, o.customer_id, o.order_date, d.customer_sk, d.segment AS segment_at_order
 FROM clean_orders o LEFT JOIN dim_customer_scd d

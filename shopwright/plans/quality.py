@@ -121,8 +121,8 @@ def enforce(report: DataFrame) -> list[tuple[int, str, int, bool]]:
     return rows
 
 
-def gate_violations(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """One row per fact line and row check it fails, with the line's identifying columns."""
+def with_failed_checks(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add ``failed_checks``: the names of the row checks that each fact line breaks."""
     flagged = _with_product_flag(fct, dim_product)
     checks = F.array_compact(
         F.array(
@@ -131,7 +131,12 @@ def gate_violations(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
             F.when(F.col("net_after_returns") < 0, F.lit("net_after_returns_non_negative")),
         )
     )
-    return flagged.select(
-        F.explode(checks).alias("check"),
+    return flagged.select(*fct.columns, checks.alias("failed_checks"))
+
+
+def gate_violations(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """One row per fact line and row check it fails, with the line's identifying columns."""
+    return with_failed_checks(fct, dim_product).select(
+        F.explode("failed_checks").alias("check"),
         "order_item_id", "order_id", "customer_id", "product_id", "order_date", "net_after_returns",
     )

@@ -60,6 +60,7 @@ CASES = [
     ("over_returned_lines", e.over_returned_lines, q.OVER_RETURNED_LINES_SQL, 0),
     ("most_returned_category", e.most_returned_category, q.MOST_RETURNED_CATEGORY_SQL, 0),
     ("gate_violations", e.gate_violations, q.GATE_VIOLATIONS_SQL, 0),
+    ("publish_checked_orders", e.publish_checked_orders, q.CHECKED_ORDERS_SQL, 0),
     ("customer_version_at_order", e.customer_version_at_order, q.CUSTOMER_VERSION_AT_ORDER_SQL, 0),
     ("heavy_hitter_products", e.heavy_hitter_products, q.HEAVY_HITTER_PRODUCTS_SQL, 0),
     ("days_to_reload", e.days_to_reload, q.DAYS_TO_RELOAD_SQL, 0),

@@ -20,7 +20,7 @@ from shopwright.functions.dates import year_month
 from shopwright.operators.joins import join_point_in_time, quarters_of
 from shopwright.operators.validation import union_all
 from shopwright.plans import quality, reports
-from shopwright.plans.fact import FACT_COLUMNS, FACT_SCHEMA
+from shopwright.plans.fact import FACT_COLUMNS, FACT_SCHEMA, SOLD_COLUMNS, sales_measures
 from shopwright.plans.mart import SALES_MONTHLY_SCHEMA, sales_monthly
 from shopwright.plans.model import RetailModel
 from shopwright.plans.modelling import calendar
@@ -43,16 +43,17 @@ def load_days(model: RetailModel, wh: Warehouse, days: list[dt.date], load: str
     days = sorted(set(days))
     if not days:
         return wh.spark.createDataFrame([], AUDIT_SCHEMA)
-    lines = model.fact_lines((days[0], days[-1]), few=len(days) == 1).select(*FACT_COLUMNS)
-    counts = wh.replace_days(lines, FACT_TABLE, "order_date", days)
+    lines = model.sold_lines((days[0], days[-1]), few=len(days) == 1).select(*SOLD_COLUMNS)
+    lines = lines.where(F.col("order_date").isin(days))
+    counts = wh.replace_days(lines, FACT_TABLE, "order_date", days, sales_measures)
     return wh.append_audit(FACT_TABLE, counts, load=load)
 
 
 def load_span(model: RetailModel, wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Replace every day from ``start`` to ``end`` as :func:`load_days` does, however many there are."""
-    lines = model.fact_lines((start, end), few=start == end).select(*FACT_COLUMNS)
+    lines = model.sold_lines((start, end), few=start == end).select(*SOLD_COLUMNS)
     days = calendar(start, end, wh.spark).select("order_date")
-    return wh.append_audit(FACT_TABLE, wh.replace_days(lines, FACT_TABLE, "order_date", days))
+    return wh.append_audit(FACT_TABLE, wh.replace_days(lines, FACT_TABLE, "order_date", days, sales_measures))
 
 
 def load_fact_day(model: RetailModel, wh: Warehouse, ds: dt.date) -> DataFrame:

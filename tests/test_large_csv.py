@@ -61,3 +61,9 @@ def test_other_columns_and_order_of_columns(spark, tmp_path, small_pieces):
     assert got.columns == ["customer_id", "change_date", "new_segment", "line_no", "value"]
     assert values(got) == [("9", None, "s", 0, "x\n1"), ("8", None, "t", 1, "y")]
     assert got.where(F.col("line_no").isNull()).isEmpty()
+
+
+def test_rows_are_numbered_without_storing_them_aside(spark, tmp_path, small_pieces):
+    write(tmp_path / "changes.csv", [("1", "2024-01-01", "x\ny"), ("2", "", "")])
+    plan = scan_large_csv(spark, str(tmp_path / "changes.csv"), CHANGES)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "rangepartitioning" not in plan

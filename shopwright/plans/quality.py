@@ -121,17 +121,22 @@ def enforce(report: DataFrame) -> list[tuple[int, str, int, bool]]:
     return rows
 
 
-def with_failed_checks(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Add ``failed_checks``: the names of the row checks that each fact line breaks."""
-    flagged = _with_product_flag(fct, dim_product)
-    checks = F.array_compact(
+def failed_checks(unknown_product: Column | None = None) -> Column:
+    """The names of the row checks that a fact line breaks; that of its product only if ``unknown_product`` is given."""
+    product = [] if unknown_product is None else [F.when(unknown_product, F.lit("product_fk"))]
+    return F.array_compact(
         F.array(
             F.when(F.col("customer_sk").isNull(), F.lit("customer_sk_not_null")),
-            F.when(F.col("_known_product").isNull(), F.lit("product_fk")),
+            *product,
             F.when(F.col("net_after_returns") < 0, F.lit("net_after_returns_non_negative")),
         )
     )
-    return flagged.select(*fct.columns, checks.alias("failed_checks"))
+
+
+def with_failed_checks(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add ``failed_checks``: the names of the row checks that each fact line breaks."""
+    flagged = _with_product_flag(fct, dim_product)
+    return flagged.select(*fct.columns, failed_checks(F.col("_known_product").isNull()).alias("failed_checks"))
 
 
 def gate_violations(fct: DataFrame, dim_product: DataFrame) -> DataFrame:

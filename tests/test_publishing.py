@@ -55,3 +55,14 @@ def test_a_run_that_stops_before_publishing_leaves_the_old_fact(spark, monkeypat
     with pytest.raises(OSError):
         publish_checked_orders(wh, faulty.fct_sales, faulty.dim_product)
     assert rows(wh.read("fct_sales")) == old
+
+
+def test_orders_with_a_product_missing_from_the_catalogue_are_held_back(spark):
+    wh, sound = new_warehouse(spark), RetailModel(golden_feeds(spark))
+    lost = sound.fct_sales.select("product_id").orderBy("product_id").first()[0]
+    orders = publish_checked_orders(wh, sound.fct_sales, sound.dim_product.where(f"product_id <> '{lost}'"))
+    expected = sound.fct_sales.where(f"product_id = '{lost}'").select("order_id").distinct()
+    assert rows(orders.where("not published").select("order_id")) == rows(expected)
+    held = wh.read("held_sales")
+    assert {r.product_id for r in held.where("array_contains(failed_checks, 'product_fk')").collect()} == {lost}
+    assert rows(wh.read("fct_sales").union(held.drop("failed_checks"))) == rows(sound.fct_sales)

@@ -76,6 +76,14 @@ def test_products_bought_together(spark):
     assert rows == {"A": (1, "B", 2, 2 * 4 / 6), "B": (1, "A", 2, 2 * 4 / 6), "C": (1, "A", 1, 1 * 4 / 3)}
 
 
+def test_pairs_are_counted_by_tasks_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(reports, "BASKET_ROWS_PER_TASK", 2)
+    lines = [(f"O{i}", p) for i in range(6) for p in ("A", "B", None)]
+    got = reports.bought_together(spark.createDataFrame(lines, "order_id string, product_id string"))
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r.product_id, r.companion_id, r.orders_together, r.lift) for r in got.collect()} == {("A", "B", 6, 1.0), ("B", "A", 6, 1.0)}
+
+
 def test_a_batch_handled_twice_is_audited_once(spark, monkeypatch):
     landing = scratch_path(spark, "test-landing")
     wh = jobs.open_warehouse(spark, scratch_path(spark, "test-warehouse"))

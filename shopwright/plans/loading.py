@@ -43,7 +43,7 @@ def load_days(model: RetailModel, wh: Warehouse, days: list[dt.date], load: str
     days = sorted(set(days))
     if not days:
         return wh.spark.createDataFrame([], AUDIT_SCHEMA)
-    lines = model.sold_lines((days[0], days[-1]), few=len(days) == 1).select(*SOLD_COLUMNS)
+    lines = model.sold_lines((days[0], days[-1]), few=len(days) == 1, some=True).select(*SOLD_COLUMNS)
     lines = lines.where(F.col("order_date").isin(days))
     counts = wh.replace_days(lines, FACT_TABLE, "order_date", days, sales_measures)
     return wh.append_audit(FACT_TABLE, counts, load=load)
@@ -97,10 +97,16 @@ def resume_backfill(
     return backfill_fact(model, wh, first, end, days_per_batch)
 
 
+def days_to_reload(model: RetailModel, cutoff: dt.datetime) -> DataFrame:
+    """The days of :func:`reports.days_to_reload` over the tables of ``model``."""
+    return reports.days_to_reload(
+        model.first_lines, model.rows("orders"), model.returns_of_any_line, cutoff, model.clean_lines
+    )
+
+
 def reload_touched_days(model: RetailModel, wh: Warehouse, cutoff: dt.datetime) -> DataFrame:
     """Reload only the order days whose lines changed through rows landed at or after ``cutoff``."""
-    late = reports.days_to_reload(model.rows("order_items"), model.rows("orders"), model.returns_of_any_line, cutoff)
-    touched = late.select("order_date").collect()
+    touched = days_to_reload(model, cutoff).select("order_date").collect()
     return load_days(model, wh, [r[0] for r in touched])
 
 

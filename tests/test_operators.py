@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from fixtures import golden_feeds
 from shopwright.operators.ordered import dense_key, next_in_key
+from shopwright.operators.validation import FIRST, keep_first_of_key, mark_first_of_key
+from shopwright.plans.model import RetailModel
 from shopwright.sources.feeds import FEEDS, scan_csv
 
 
@@ -24,6 +27,26 @@ def test_next_in_key_matches_brute_force(spark):
     assert got == want
 
 
+def test_first_rows_of_a_hot_key_and_of_null_keys(spark):
+    keys = ["hot"] * 200 + [None] * 5 + [f"k{i % 7}" for i in range(40)]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, line_no long").repartition(5)
+    kept = keep_first_of_key(df, "key")
+    assert sorted(r.line_no for r in kept.collect()) == [0, 200, *range(205, 212)]
+    assert kept.exceptAll(mark_first_of_key(df, "key").where(FIRST).select(*kept.columns)).isEmpty()
+    # Rows that cannot be the first of their key are dropped before they are moved, too.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("WindowGroupLimit") >= 2
+
+
+def test_the_fact_does_not_move_lines_to_mark_the_first_of_each_id(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as on large tables
+    try:
+        plan = RetailModel(golden_feeds(spark)).fct_sales._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(line_no" not in plan
+
+
 def test_dense_key_is_gapless_in_order(spark):
     df = _rows(spark)
     got = sorted((r.k, r.key or "", r.pos) for r in dense_key(df, "k", ["key", "pos"], partitions=4).collect())

@@ -12,6 +12,7 @@ the quality gate and the count of active customers are made of.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,9 +111,15 @@ def reload_touched_days(model: RetailModel, wh: Warehouse, cutoff: dt.datetime)
     return load_days(model, wh, [r[0] for r in touched])
 
 
-def log_changes(wh: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Store the rows a reload added to or removed from the fact, log their number per day, and return them."""
-    wh.write(reports.fact_changes(before, after), "fact_changes")
+def log_changes(
+    wh: Warehouse, before: DataFrame, after: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Store the rows a reload added to or removed from the fact, log their number per day, and return them.
+
+    ``derive`` adds columns worked out from those compared, to the changed rows only.
+    """
+    changed = reports.fact_changes(before, after)
+    wh.write(derive(changed) if derive else changed, "fact_changes")
     changes = wh.read("fact_changes")
     counts = changes.groupBy("order_date").agg(
         *[F.count_if(F.col("change") == c).alias(f"rows_{c}") for c in ("added", "removed")]

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from fixtures import ORDERS, golden_feeds
-from shopwright.plans import jobs, loading
+from shopwright.plans import fact, jobs, loading, reports
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
 
@@ -70,6 +70,15 @@ def test_resume_reloads_from_the_first_unaudited_day(spark):
     assert set(per_day.values()) == {1} and len(per_day) == 83
 
 
+def test_changes_of_a_reload_get_their_measures_after_the_comparison(spark):
+    old, new = RetailModel(golden_feeds(spark, returns=[])), RetailModel(golden_feeds(spark))
+    sold = [m.sold_lines().select(*fact.SOLD_COLUMNS) for m in (old, new)]
+    changes = loading.log_changes(_wh(spark), *sold, fact.sales_measures)
+    whole = reports.fact_changes(old.fct_sales, new.fct_sales)
+    assert _rows(changes.select(*whole.columns)) == _rows(whole)
+    assert whole.count() == 4
+
+
 def test_result_does_not_depend_on_partition_count(spark):
     m = RetailModel(golden_feeds(spark))
     before = _rows(m.fct_sales)

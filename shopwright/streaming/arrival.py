@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwright.functions.dates import utc_date
-from shopwright.plans import loading
+from shopwright.plans import fact, loading
 from shopwright.plans.cleaning import clean_orders
 from shopwright.plans.jobs import clean_feed, gate_report
 from shopwright.plans.model import RetailModel
@@ -91,7 +91,8 @@ def load_on_arrival(
     """Reload the order days each batch of landed orders touches, then refresh the mart and run the gate.
 
     ``feeds`` are the complete raw feeds other than orders; they are cleaned
-    and stored, and the customer dimension built, once before the stream starts.
+    and stored, and the customer dimension built, once before the stream starts. So are the
+    returned units and the cost of every line, which a batch only joins to its orders.
     Each batch's cleaned orders are stored under ``arrived_orders`` by order day.
     Every day with a completed order in the batch is rebuilt whole from the orders
     received for it so far (late orders thus update their old day), with one audit
@@ -105,7 +106,10 @@ def load_on_arrival(
     stored = {name: clean_feed(base, wh, name) for name in ("products", "customers", "customer_changes")}
     stored["order_items"] = clean_feed(RetailModel(feeds, run_ts, cleaned_rows=dict(stored)), wh, "order_items")
     stored["returns"] = clean_feed(RetailModel(feeds, run_ts, cleaned_rows=dict(stored)), wh, "returns")
-    wh.write(RetailModel(feeds, run_ts, cleaned_rows=dict(stored)).dim_customer, "dim_customer_scd")
+    cleaned = RetailModel(feeds, run_ts, cleaned_rows=dict(stored))
+    wh.write(fact.valued_lines(stored["order_items"], cleaned.catalogue, stored["returns"]), "valued_lines")
+    stored["valued_lines"] = wh.read("valued_lines")
+    wh.write(cleaned.dim_customer, "dim_customer_scd")
     dim_customer = wh.read("dim_customer_scd")
     wh.create_if_missing(loading.FACT_TABLE)
     stream = f"{zlib.crc32(checkpoint.encode()):08x}"

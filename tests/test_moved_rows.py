@@ -7,9 +7,12 @@ from collections import Counter
 
 import pytest
 
-from fixtures import ORDER_ITEMS, golden_feeds
+from fixtures import ORDER_ITEMS, ORDERS, feed_frame, golden_feeds
+from shopwright.entrypoints import new_warehouse
 from shopwright.operators import joins
 from shopwright.plans.model import RetailModel
+from shopwright.session import scratch_path
+from shopwright.streaming import arrival
 
 
 def rows(df):
@@ -50,3 +53,14 @@ def test_one_day_is_built_from_the_first_line_of_every_id(spark):
     assert rows(model.fact_for_day(day)) == rows(model.fct_sales.where("order_date = '2024-08-01'"))
     orders = spark.createDataFrame([("O2",)], "order_id string")
     assert {r.order_id for r in model.first_lines_of(orders).collect()} == {"O1", "O2"}
+
+
+def test_arriving_orders_meet_lines_whose_returns_and_costs_are_stored(spark):
+    wh, landing = new_warehouse(spark), scratch_path(spark, "test-landing")
+    feed_frame(spark, "orders", ORDERS).coalesce(1).write.parquet(f"{landing}/arrival-0")
+    feeds = {k: v for k, v in golden_feeds(spark).items() if k != "orders"}
+    arrival.load_on_arrival(spark, f"{landing}/*", feeds, wh, scratch_path(spark, "test-checkpoint"))
+    full = RetailModel(golden_feeds(spark))
+    stored = wh.read("valued_lines")
+    assert rows(wh.read("fct_sales")) == rows(full.fct_sales)
+    assert {r.order_item_id: r.qty_returned for r in stored.collect()} == {"I1": 1, "I2": 0, "I3": 2, "I4": 0, "I5": 0, "I8": 0, "I9": 0}

@@ -25,7 +25,7 @@ from shopwright.plans.fact import FACT_COLUMNS, FACT_SCHEMA, SOLD_COLUMNS, sales
 from shopwright.plans.mart import SALES_MONTHLY_SCHEMA, sales_monthly
 from shopwright.plans.model import RetailModel
 from shopwright.plans.modelling import calendar
-from shopwright.session import shared_dir
+from shopwright.session import stored_aside
 from shopwright.sources.warehouse import AUDIT_SCHEMA, DatedTable, Warehouse, utc_now
 
 FACT_TABLE = "fct_sales"
@@ -133,25 +133,34 @@ def refresh_customer_versions(wh: Warehouse, dim_customer: DataFrame) -> DataFra
 
     Only days with a changed line are written again. Returns per order day the
     number of lines and how many got another key or another segment. A run that
-    was cut off can be repeated.
+    was cut off can be repeated. Changes are counted per customer and day first; whole
+    lines are read only for the days that change.
     """
     stored = wh.read(FACT_TABLE)
     versions = dim_customer.select(
         "customer_id", "valid_from", "valid_to", "customer_sk", F.col("segment").alias("segment_at_order")
     )
+    quarters = quarters_of(wh.days(FACT_TABLE).where("rows > 0"), "order_date")
+
+    def renewed(lines: DataFrame) -> DataFrame:
+        return join_point_in_time(lines, versions, "customer_id", "order_date", quarters, take=["customer_sk", "segment_at_order"])
+
     old = {"customer_sk": "_old_sk", "segment_at_order": "_old_segment"}
-    shared_dir(wh.spark)
-    # The days are written over the files that this reads, so the new lines are stored aside first.
-    lines = join_point_in_time(
-        stored.withColumnsRenamed(old), versions, "customer_id", "order_date", quarters_of(stored, "order_date"), take=list(old)
-    ).checkpoint(eager=True)
-    counts = lines.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(~F.col("customer_sk").eqNullSafe(F.col("_old_sk"))).alias("rekeyed_rows"),
-        F.count_if(~F.col("segment_at_order").eqNullSafe(F.col("_old_segment"))).alias("resegmented_rows"),
+    lines = F.col("_lines")
+    alike = stored.groupBy("customer_id", "order_date", *old).agg(F.count(F.lit(1)).alias("_lines")).withColumnsRenamed(old)
+
+    def other(new: str) -> Column:
+        return F.sum(F.when(F.col(new).eqNullSafe(F.col(old[new])), 0).otherwise(lines))
+
+    counts = renewed(alike).groupBy("order_date").agg(
+        F.sum(lines).alias("fact_rows"),
+        other("customer_sk").alias("rekeyed_rows"),
+        other("segment_at_order").alias("resegmented_rows"),
     )
-    changed = counts.where("rekeyed_rows > 0 or resegmented_rows > 0").select("order_date").collect()
-    wh.replace_days(lines.select(*FACT_COLUMNS), FACT_TABLE, "order_date", [r[0] for r in changed])
+    counts = stored_aside(counts, "version-changes")  # the fact is about to change
+    days = [r[0] for r in counts.where("rekeyed_rows > 0 or resegmented_rows > 0").select("order_date").collect()]
+    changed = stored.where(F.col("order_date").isin(days)).drop(*old)
+    wh.replace_days(renewed(changed).select(*FACT_COLUMNS), FACT_TABLE, "order_date", days)
     return counts
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from fixtures import ORDER_ITEMS, ORDERS, feed_frame, golden_feeds
 from shopwright.entrypoints import new_warehouse
 from shopwright.operators import joins
+from shopwright.plans import fact, loading
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
 from shopwright.streaming import arrival
@@ -55,6 +57,25 @@ def test_one_day_is_built_from_the_first_line_of_every_id(spark):
     assert {r.order_id for r in model.first_lines_of(orders).collect()} == {"O1", "O2"}
 
 
+def test_refreshed_versions_do_not_copy_the_whole_fact_first(spark):
+    model, wh = RetailModel(golden_feeds(spark)), new_warehouse(spark)
+    loading.backfill_fact(model, wh, *model.calendar_bounds)
+    wh.write(model.dim_customer.selectExpr("* except (customer_sk)", "customer_sk + 10 as customer_sk"), "dim_customer_scd")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def checkpoints():
+        return {name for name in os.listdir(folder) if name.startswith("rdd-")}
+
+    before = checkpoints()
+    report = loading.refresh_customer_versions(wh, wh.read("dim_customer_scd"))
+    assert checkpoints() == before
+    assert {(r.fact_rows, r.rekeyed_rows, r.resegmented_rows) for r in report.collect()} == {(2, 2, 0), (1, 1, 0)}
+    other = [c for c in fact.FACT_COLUMNS if c != "customer_sk"]
+    assert rows(wh.read("fct_sales").select(*other)) == rows(model.fct_sales.select(*other))
+    again = loading.refresh_customer_versions(wh, wh.read("dim_customer_scd"))
+    assert {(r.rekeyed_rows, r.resegmented_rows) for r in again.collect()} == {(0, 0)}
+
+
 def test_arriving_orders_meet_lines_whose_returns_and_costs_are_stored(spark):
     wh, landing = new_warehouse(spark), scratch_path(spark, "test-landing")
     feed_frame(spark, "orders", ORDERS).coalesce(1).write.parquet(f"{landing}/arrival-0")

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopwright.operators.joins import as_lookup
 from shopwright.operators.validation import FIRST, REASON, Cleaned, quarantine, union_all
 from shopwright.plans import cleaning
 from shopwright.sources.warehouse import Warehouse, utc_now
@@ -136,6 +137,7 @@ def clean_delivery(
     after`` for every row whose outcome changed: ``kept`` or the reason of its
     refusal, ``before`` being null for new rows. Without new rows nothing changes.
     """
+    products = as_lookup(products, products.count())
     past = _deliveries(wh)
     loads, load = [d.load for d in past], f"l{uuid.uuid4().hex}"
     landed_at = F.col("received_at")

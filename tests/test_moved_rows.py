@@ -11,7 +11,7 @@ import pytest
 from fixtures import ORDER_ITEMS, ORDERS, feed_frame, golden_feeds
 from shopwright.entrypoints import new_warehouse
 from shopwright.operators import joins
-from shopwright.plans import fact, loading
+from shopwright.plans import delivery, fact, loading
 from shopwright.plans.model import RetailModel
 from shopwright.session import scratch_path
 from shopwright.streaming import arrival
@@ -85,3 +85,13 @@ def test_arriving_orders_meet_lines_whose_returns_and_costs_are_stored(spark):
     stored = wh.read("valued_lines")
     assert rows(wh.read("fct_sales")) == rows(full.fct_sales)
     assert {r.order_item_id: r.qty_returned for r in stored.collect()} == {"I1": 1, "I2": 0, "I3": 2, "I4": 0, "I5": 0, "I8": 0, "I9": 0}
+
+
+def test_a_delivery_looks_up_products_in_place(spark, large_tables, monkeypatch):
+    asked = []
+    monkeypatch.setattr(delivery, "as_lookup", lambda df, n: asked.append(n) or joins.as_lookup(df, n))
+    model = RetailModel(golden_feeds(spark))
+    changes = delivery.clean_delivery(new_warehouse(spark), golden_feeds(spark), model.rows("products"))
+    assert asked == [2]
+    kept = changes.where("source = 'order_items' and after = 'kept'").count()
+    assert kept == model.rows("order_items").count()

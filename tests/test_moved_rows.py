@@ -95,3 +95,9 @@ def test_a_delivery_looks_up_products_in_place(spark, large_tables, monkeypatch)
     assert asked == [2]
     kept = changes.where("source = 'order_items' and after = 'kept'").count()
     assert kept == model.rows("order_items").count()
+
+
+def test_stored_tables_are_compact(spark):
+    wh = new_warehouse(spark)
+    wh.write(spark.range(3), "numbers")
+    assert all(path.endswith(".zstd.parquet") for path in wh.read("numbers").inputFiles())

@@ -22,13 +22,13 @@ def rows(df):
 
 def check_against_fact(wh, model):
     """The mart, the gate and the customers of the day log equal those of the fact."""
-    fact = wh.read("fct_sales")
-    assert rows(loading.refresh_sales_monthly(wh, model.dim_date)) == rows(mart.sales_monthly(fact, model.dim_date))
+    stored = wh.read("fct_sales")
+    assert rows(loading.refresh_sales_monthly(wh, model.dim_date)) == rows(mart.sales_monthly(stored, model.dim_date))
     without_p1 = model.dim_product.where("product_id <> 'P1'")
-    assert rows(jobs.gate_report(wh, without_p1)) == rows(quality.gate_report(fact, without_p1))
-    exact = fact.groupBy(F.date_format("order_date", "yyyy-MM")).agg(F.count_distinct("customer_id").cast("double"))
+    assert rows(jobs.gate_report(wh, without_p1)) == rows(quality.gate_report(stored, without_p1))
+    exact = stored.groupBy(F.date_format("order_date", "yyyy-MM")).agg(F.count_distinct("customer_id").cast("double"))
     assert rows(loading.active_customers_by_month(wh)) == rows(exact)
-    assert wh.row_count("fct_sales") == fact.count()
+    assert wh.row_count("fct_sales") == stored.count()
 
 
 def test_kept_sums_follow_changed_and_emptied_days(spark):
@@ -83,3 +83,19 @@ def test_only_touched_days_of_the_arrivals_are_read(spark):
     assert read == {"2024-08-01", "2024-07-15"}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [order_date" in plan or "PartitionFilters: [isnotnull(order_date" in plan
+
+
+def test_counts_by_product_are_written_by_several_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # small results are otherwise packed together
+    try:
+        wh, model = new_warehouse(spark), RetailModel(golden_feeds(spark))
+        loading.backfill_fact(model, wh, *model.calendar_bounds)
+    finally:
+        spark.conf.set(name, before)
+    counts = spark.read.parquet(wh.path("fct_sales_by_product_id"))
+    assert counts.select("_metadata.file_path").distinct().count() > 1
+    assert rows(wh.day_counts("fct_sales").select("order_date", "product_id", "rows")) == rows(
+        wh.read("fct_sales").groupBy("order_date", "product_id").count()
+    )

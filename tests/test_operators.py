@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from fixtures import golden_feeds
+from shopwright.functions.dates import parse_date, utc_date
+from shopwright.functions.numbers import parse_decimal
 from shopwright.operators.ordered import dense_key, next_in_key
 from shopwright.operators.validation import FIRST, keep_first_of_key, mark_first_of_key
 from shopwright.plans.model import RetailModel
@@ -71,3 +75,31 @@ def test_scan_csv_reads_text_in_file_order(spark, tmp_path):
     assert rows[0].full_name == ' Jean "JP" O\'NEIL '
     assert rows[2].customer_id == "007"
     assert rows[0].extra == "x"
+
+
+def test_plain_and_padded_text_is_read_alike(spark):
+    given = {
+        "12.50": "12.500", " 12.50\t": "12.500", "5\n": "5.000", "5 ": "5.000", "-3": "-3.000", "+3": "3.000", "1e2": "100.000",
+        "0.0005": "0.001", "12,5": None, "5 units": None, "": None, None: None, "9999999999999": None,
+    }
+    read = spark.createDataFrame([(v,) for v in given], "v string").select(parse_decimal("v", 12, 3)).collect()
+    assert [r[0] and str(r[0]) for r in read] == list(given.values())
+    dates = {
+        "2024-02-29": "2024-02-29", "2024-02-29\n": "2024-02-29", " 2024-02-29 ": "2024-02-29", "0999-01-01": "0999-01-01",
+        "0000-01-01": None, "2023-02-29": None, "2024-13-01": None, None: None,
+    }
+    read = spark.createDataFrame([(v,) for v in dates], "v string").select(parse_date("v").cast("string")).collect()
+    assert [r[0] for r in read] == list(dates.values())
+
+
+def test_utc_date_in_any_session_time_zone(spark):
+    instants = spark.createDataFrame([(0,), (-1,), (86399,), (86400,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+    name = "spark.sql.session.timeZone"
+    before = spark.conf.get(name)
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set(name, zone)
+            found = [r[0] for r in instants.select(utc_date("t").cast("string")).collect()]
+            assert found == ["1970-01-01", "1969-12-31", "1970-01-01", "1970-01-02"]
+    finally:
+        spark.conf.set(name, before)

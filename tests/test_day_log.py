@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fixtures import ORDERS, golden_feeds
 from shopwright.entrypoints import new_warehouse
-from shopwright.plans import jobs, loading, mart, quality
+from shopwright.plans import fact, jobs, loading, mart, quality
 from shopwright.plans.model import RetailModel
 from shopwright.streaming import arrival
 
@@ -99,3 +99,16 @@ def test_counts_by_product_are_written_by_several_tasks(spark):
     assert rows(wh.day_counts("fct_sales").select("order_date", "product_id", "rows")) == rows(
         wh.read("fct_sales").groupBy("order_date", "product_id").count()
     )
+
+
+def test_lines_are_put_in_order_of_their_day_before_measures_widen_them(spark):
+    wh, model, plans = new_warehouse(spark), RetailModel(golden_feeds(spark)), []
+
+    def derive(lines):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return fact.sales_measures(lines)
+
+    lines = model.sold_lines().select(*fact.SOLD_COLUMNS)
+    wh.replace_days(lines, "fct_sales", "order_date", [r[0] for r in lines.select("order_date").distinct().collect()], derive)
+    assert plans[0].startswith("Sort [order_date")
+    assert rows(wh.read("fct_sales")) == rows(model.fct_sales)
